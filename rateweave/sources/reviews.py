@@ -9,12 +9,22 @@ RATING_COLUMNS = ["review_id", "user_id", "business_id", "stars", "log_offset"]
 
 # Validation rules in the order they are checked; the first one that fails
 # names the reason a review is set aside.
-REVIEW_RULES = [
-    ("missing_user", F.col("user_id").isNull()),
-    ("missing_business", F.col("business_id").isNull()),
-    ("missing_stars", F.col("stars").isNull()),
-    ("nan_stars", F.isnan("stars")),
-]
+REVIEW_REASONS = ["missing_user", "missing_business", "missing_stars", "nan_stars"]
+
+
+def review_rules() -> list[tuple[str, "F.Column"]]:
+    """Each reason with the condition under which a review fails it."""
+    return list(
+        zip(
+            REVIEW_REASONS,
+            [
+                F.col("user_id").isNull(),
+                F.col("business_id").isNull(),
+                F.col("stars").isNull(),
+                F.isnan("stars"),
+            ],
+        )
+    )
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -25,7 +35,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def rejection_reason() -> "F.Column":
     """The first failed validation rule of a review row, NULL if it passes."""
     expr = None
-    for reason, failed in reversed(REVIEW_RULES):
+    for reason, failed in reversed(review_rules()):
         expr = F.when(failed, F.lit(reason)) if expr is None else F.when(
             failed, F.lit(reason)
         ).otherwise(expr)
