@@ -13,14 +13,19 @@ is sampled or capped: every pair is formed exactly once.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateweave.functions.expressions import Axis, pearson_weight
+from rateweave.operators.encoding import dense_index
 
-# Members per block of one co-rating group.  A task of the pair join forms
-# at most block_size^2 pairs, whatever the size of the group.
-DEFAULT_BLOCK_SIZE = 2048
+# Members per block of one co-rating group.  A join key forms at most
+# block_size^2 pairs, whatever the size of the group; each member of a group
+# of d is copied about d / block_size times, which is 2 / block_size of the
+# pairs the group forms.
+DEFAULT_BLOCK_SIZE = 256
 
 # Neighbors kept per entity.
 DEFAULT_K = 5
@@ -34,54 +39,68 @@ def group_sizes(cells: DataFrame, axis: Axis) -> DataFrame:
     return cells.groupBy(axis.via).agg(F.count(F.lit(1)).alias("n_members"))
 
 
-def corated_pairs(
-    cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
-) -> DataFrame:
-    """Every two members of each co-rating group, with both cells.
+def _block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> DataFrame:
+    """Pairs of members sharing a ``via`` value, each unordered pair once.
 
-    ``cells`` has one row per (user_id, business_id) with ``stars``.  The
-    result has one row per (a, b, via) with a < b (binary string order):
-    ``<entity>_a``, ``<entity>_b``, the via id, ``stars_a`` and ``stars_b``.
+    ``base`` has ``member``, ``via`` and ``stars``.  Returns ``m_a`` < ``m_b``
+    (in the member column's own order), ``via``, ``stars_a``, ``stars_b``.
     """
-    e, v = axis.entity, axis.via
-    base = cells.select(e, v, "stars")
-    sizes = group_sizes(base, axis)
+    sizes = base.groupBy(via).agg(F.count(F.lit(1)).alias("n_members"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n_members") / F.lit(block_size)))
-    blocked = base.join(sizes, v).select(
-        e,
-        v,
+    blocked = base.join(sizes, via).select(
+        member,
+        via,
         "stars",
         blocks.cast("int").alias("n_blocks"),
-        F.pmod(F.xxhash64(e), blocks.cast("long")).cast("int").alias("blk"),
+        F.pmod(F.xxhash64(member), blocks.cast("long")).cast("int").alias("blk"),
     )
     # Left members in block i meet right members of every block j >= i.
     left = blocked.select(
-        F.col(e).alias("m_l"),
-        v,
+        F.col(member).alias("m_l"),
+        via,
         F.col("stars").alias("s_l"),
         F.col("blk").alias("bi"),
         F.explode(F.sequence(F.col("blk"), F.col("n_blocks") - 1)).alias("bj"),
     )
     right = blocked.select(
-        F.col(e).alias("m_r"),
-        v,
+        F.col(member).alias("m_r"),
+        via,
         F.col("stars").alias("s_r"),
         F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"),
         F.col("blk").alias("bj"),
     )
-    joined = left.join(right, [v, "bi", "bj"]).where(
+    joined = left.join(right, [via, "bi", "bj"]).where(
         (F.col("bi") != F.col("bj")) | (F.col("m_l") < F.col("m_r"))
     )
     first = F.col("m_l") < F.col("m_r")
     return joined.select(
-        F.when(first, F.col("m_l")).otherwise(F.col("m_r")).alias(axis.a),
-        F.when(first, F.col("m_r")).otherwise(F.col("m_l")).alias(axis.b),
-        v,
+        F.when(first, F.col("m_l")).otherwise(F.col("m_r")).alias("m_a"),
+        F.when(first, F.col("m_r")).otherwise(F.col("m_l")).alias("m_b"),
+        via,
         F.when(first, F.col("s_l")).otherwise(F.col("s_r")).alias("stars_a"),
         F.when(first, F.col("s_r")).otherwise(F.col("s_l")).alias("stars_b"),
     )
 
 
+def corated_pairs(
+    cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
+) -> DataFrame:
+    """Every two members of each co-rating group, with both cells.
+
+    ``cells`` has one row per (user_id, business_id) with ``stars``.  The
+    result has one row per (a, b, via) with a < b (binary string order):
+    ``<entity>_a``, ``<entity>_b``, the via id, ``stars_a`` and ``stars_b``.
+    """
+    base = cells.select(axis.entity, axis.via, "stars")
+    return _block_pairs(base, axis.entity, axis.via, block_size).select(
+        F.col("m_a").alias(axis.a),
+        F.col("m_b").alias(axis.b),
+        axis.via,
+        "stars_a",
+        "stars_b",
+    )
+
+
 def pair_sums(pairs: DataFrame, axis: Axis) -> DataFrame:
     """Co-rating count and the five running sums per (a, b)."""
     x, y = F.col("stars_a"), F.col("stars_b")
@@ -107,6 +126,68 @@ def weights_from_sums(sums: DataFrame, axis: Axis) -> DataFrame:
     )
 
 
+@dataclass
+class CodedGraph:
+    """A similarity graph on dense integer codes, with the code table.
+
+    ``edges`` has ``a``, ``b`` (int codes, a < b), ``n_corated`` and
+    ``weight``; ``codes`` maps the entity id to ``idx``.  Codes follow the
+    binary order of the ids, so comparing codes compares ids.
+    """
+
+    edges: DataFrame
+    codes: DataFrame
+    axis: Axis
+
+    def decode(self, df: DataFrame, column: str, name: str) -> DataFrame:
+        """Replace code column ``column`` with the id, named ``name``."""
+        table = self.codes.select(
+            F.col("idx").alias("__code"), F.col(self.axis.entity).alias("__id")
+        )
+        cols = [
+            F.col("__id").alias(name) if c == column else F.col(c) for c in df.columns
+        ]
+        return df.withColumnRenamed(column, "__code").join(table, "__code").select(*cols)
+
+
+def coded_similarity(
+    cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
+) -> CodedGraph:
+    """The similarity graph computed on integer codes of the entity ids.
+
+    The pair rows are the bulk of the work (one per co-rated pair per
+    group), so they carry two ints instead of two strings: the shuffle into
+    the pair aggregate shrinks and its key is one packed long.  Only the
+    surviving edges are decoded.
+    """
+    codes = dense_index(cells, axis.entity)
+    coded = cells.join(codes, axis.entity).select(
+        F.col("idx").alias("m"), axis.via, "stars"
+    )
+    pairs = _block_pairs(coded, "m", axis.via, block_size)
+    key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
+    x, y = F.col("stars_a"), F.col("stars_b")
+    sums = pairs.groupBy(key.alias("pair")).agg(
+        F.count(F.lit(1)).alias("n_corated"),
+        F.sum(x).alias("sx"),
+        F.sum(y).alias("sy"),
+        F.sum(x * y).alias("sxy"),
+        F.sum(x * x).alias("sxx"),
+        F.sum(y * y).alias("syy"),
+    )
+    w = pearson_weight(
+        F.col("n_corated"), F.col("sx"), F.col("sy"), F.col("sxy"),
+        F.col("sxx"), F.col("syy"),
+    )
+    edges = sums.select(
+        F.shiftright("pair", 32).cast("int").alias("a"),
+        (F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int").alias("b"),
+        "n_corated",
+        w.alias("weight"),
+    ).where(F.col("weight").isNotNull())
+    return CodedGraph(edges, codes, axis)
+
+
 def similarity(
     cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
 ) -> DataFrame:
@@ -116,7 +197,9 @@ def similarity(
     pair a < b with a non-zero numerator: ``<entity>_a``, ``<entity>_b``,
     ``n_corated`` and ``weight`` in [-1, 1].
     """
-    return weights_from_sums(pair_sums(corated_pairs(cells, axis, block_size), axis), axis)
+    graph = coded_similarity(cells, axis, block_size)
+    out = graph.decode(graph.edges, "a", axis.a)
+    return graph.decode(out, "b", axis.b)
 
 
 def user_similarity(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -174,6 +257,22 @@ def top_k_neighbors(edges: DataFrame, axis: Axis, k: int = DEFAULT_K) -> DataFra
     )
 
 
+def graph_neighbors(graph: CodedGraph, direction: str = FORWARD, k: int = DEFAULT_K) -> DataFrame:
+    """Top-k neighbor lists of a coded graph, decoded to ids.
+
+    Ranking runs on the integer codes (their order is the ids' order, so
+    ties still go to the smaller id); only the kept edges are decoded.
+    """
+    axis = graph.axis
+    coded_axis = Axis(axis.name, "e_id", "v_id")
+    sims = graph.edges.select(F.col("a").alias("e_a"), F.col("b").alias("e_b"), "weight")
+    top = top_k_neighbors(similarity_edges(sims, coded_axis, direction), coded_axis, k)
+    top = graph.decode(top, "e_id", axis.entity)
+    return graph.decode(top, "neighbor_id", "neighbor_id").select(
+        axis.entity, "neighbor_id", "weight", "rank"
+    )
+
+
 def neighbors(
     cells: DataFrame,
     axis: Axis,
@@ -182,8 +281,7 @@ def neighbors(
     block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
     """Similarity graph, oriented and cut to the top k per entity."""
-    sims = similarity(cells, axis, block_size)
-    return top_k_neighbors(similarity_edges(sims, axis, direction), axis, k)
+    return graph_neighbors(coded_similarity(cells, axis, block_size), direction, k)
 
 
 def corated_pair_counts(cells: DataFrame) -> DataFrame:

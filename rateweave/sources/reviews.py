@@ -56,15 +56,14 @@ def clean_ratings(reviews: DataFrame) -> DataFrame:
     """Valid reviews, each review_id once.
 
     Copies of a delivery are identical rows, so the filter runs before the
-    de-duplication (pushing it to the scan) and any copy may be kept.  The
-    de-duplication is a hash aggregate on review_id, which is evenly spread
-    however skewed users and businesses are.
+    de-duplication (pushing it to the scan) and a plain ``distinct`` over
+    the five columns removes them: it plans as a hash aggregate with no
+    buffer, partially applied before the shuffle, where keeping one row per
+    review_id would need a slower sort-based aggregate to carry the string
+    columns.  The shuffle is keyed on whole rows, so it stays even however
+    skewed users and businesses are.
     """
-    return (
-        reviews.select(*RATING_COLUMNS)
-        .where(is_rating())
-        .dropDuplicates(["review_id"])
-    )
+    return reviews.select(*RATING_COLUMNS).where(is_rating()).distinct()
 
 
 def validate_reviews(reviews: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def validate_reviews(reviews: DataFrame) -> DataFrame:
     return (
         reviews.select("review_id", rejection_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
-        .dropDuplicates(["review_id"])
+        .distinct()
     )
 
 
