@@ -39,7 +39,7 @@ def group_sizes(cells: DataFrame, axis: Axis) -> DataFrame:
     return cells.groupBy(axis.via).agg(F.count(F.lit(1)).alias("n_members"))
 
 
-def _block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> DataFrame:
+def block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> DataFrame:
     """Pairs of members sharing a ``via`` value, each unordered pair once.
 
     ``base`` has ``member``, ``via`` and ``stars``.  Returns ``m_a`` < ``m_b``
@@ -128,7 +128,7 @@ def corated_pairs(
     ``<entity>_a``, ``<entity>_b``, the via id, ``stars_a`` and ``stars_b``.
     """
     base = cells.select(axis.entity, axis.via, "stars")
-    return _block_pairs(base, axis.entity, axis.via, block_size).select(
+    return block_pairs(base, axis.entity, axis.via, block_size).select(
         F.col("m_a").alias(axis.a),
         F.col("m_b").alias(axis.b),
         axis.via,
@@ -200,7 +200,7 @@ def coded_similarity(
     coded = cells.join(codes, axis.entity).select(
         F.col("idx").alias("m"), axis.via, "stars"
     )
-    pairs = _block_pairs(coded, "m", axis.via, block_size)
+    pairs = block_pairs(coded, "m", axis.via, block_size)
     key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
     x, y = F.col("stars_a"), F.col("stars_b")
     sums = pairs.groupBy(key.alias("pair")).agg(

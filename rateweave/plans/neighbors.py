@@ -200,3 +200,22 @@ PREDICT_USER_CF_SQL = _predict_sql("user", "forward")
 PREDICT_USER_CF_SYMMETRIC_SQL = _predict_sql("user", "symmetric")
 PREDICT_ITEM_CF_SQL = _predict_sql("item", "forward")
 PREDICT_ITEM_CF_SYMMETRIC_SQL = _predict_sql("item", "symmetric")
+
+
+def approx_user_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five most similar users per user, without pairing hot-business raters."""
+    from rateweave.operators.approx import approx_user_neighbors as approx
+
+    return approx(_cells(spark, base_dir))
+
+
+def content_based_predict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predictions from business categories and each user's category taste."""
+    from rateweave.operators.content import content_based_predict as content
+    from rateweave.plans.common import load_businesses
+
+    return content(
+        load_rating_log(spark, base_dir),
+        load_businesses(spark, base_dir),
+        load_requests(spark, base_dir).select("user_id", "business_id"),
+    )
