@@ -20,6 +20,7 @@ from rateweave.operators.ratings import item_means, matrix_cells, user_means
 from rateweave.operators.requests import DEFAULT_RATING, attach_means
 from rateweave.operators.similarity import (
     DEFAULT_BLOCK_SIZE,
+    DEFAULT_BROADCAST_CELLS,
     DEFAULT_K,
     FORWARD,
     neighbors,
@@ -115,6 +116,7 @@ def predict_neighbors(
     default: float = DEFAULT_RATING,
     block_size: int = DEFAULT_BLOCK_SIZE,
     keep: list[str] | None = None,
+    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
 ) -> DataFrame:
     """Neighborhood predictions for every request row, end to end.
 
@@ -124,7 +126,7 @@ def predict_neighbors(
     umeans = user_means(ratings)
     imeans = item_means(ratings)
     cells = matrix_cells(ratings)
-    topk = neighbors(cells, axis, direction, k, block_size)
+    topk = neighbors(cells, axis, direction, k, block_size, broadcast_cells)
     own_means = umeans if axis == USER_AXIS else imeans
     adjustments = neighbor_adjustments(requests, topk, cells, own_means, axis)
     return assemble_predictions(requests, adjustments, umeans, imeans, axis, default, keep)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from rateweave.functions.expressions import Axis, pearson_weight
 from rateweave.operators.encoding import dense_index
+from rateweave.session import checkpoint_root
 
 # Members per block of one co-rating group.  A join key forms at most
 # block_size^2 pairs, whatever the size of the group; each member of a group
@@ -30,6 +31,11 @@ DEFAULT_BLOCK_SIZE = 256
 # Neighbors kept per entity.
 DEFAULT_K = 5
 
+# Largest number of matrix cells broadcast to every task by the similarity
+# join (about 50 bytes a cell with its business id); beyond it the blocked
+# shuffle join runs instead.
+DEFAULT_BROADCAST_CELLS = 1_000_000
+
 FORWARD = "forward"
 SYMMETRIC = "symmetric"
 
@@ -39,12 +45,31 @@ def group_sizes(cells: DataFrame, axis: Axis) -> DataFrame:
     return cells.groupBy(axis.via).agg(F.count(F.lit(1)).alias("n_members"))
 
 
-def block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> DataFrame:
+def pair_partitions(spark, num_partitions: int | None = None) -> int:
+    """Partitions of a pair join: explicit, else the session's shuffle setting."""
+    if num_partitions is not None:
+        return int(num_partitions)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def block_pairs(
+    base: DataFrame,
+    member: str,
+    via: str,
+    block_size: int,
+    num_partitions: int | None = None,
+) -> DataFrame:
     """Pairs of members sharing a ``via`` value, each unordered pair once.
 
     ``base`` has ``member``, ``via`` and ``stars``.  Returns ``m_a`` < ``m_b``
     (in the member column's own order), ``via``, ``stars_a``, ``stars_b``.
+
+    Both sides are hash-partitioned on the block key with a fixed partition
+    count before the join.  The join's input is small next to its output,
+    so left to itself AQE would coalesce it into a few partitions and form
+    every pair in a handful of tasks; a count given explicitly is kept.
     """
+    parts = pair_partitions(base.sparkSession, num_partitions)
     sizes = base.groupBy(via).agg(F.count(F.lit(1)).alias("n_members"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("n_members") / F.lit(block_size)))
     blocked = base.join(sizes, via).select(
@@ -69,8 +94,11 @@ def block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> Data
         F.explode(F.sequence(F.lit(0), F.col("blk"))).alias("bi"),
         F.col("blk").alias("bj"),
     )
-    joined = left.join(right, [via, "bi", "bj"]).where(
-        (F.col("bi") != F.col("bj")) | (F.col("m_l") < F.col("m_r"))
+    key = [via, "bi", "bj"]
+    joined = (
+        left.repartition(parts, *key)
+        .join(right.repartition(parts, *key), key)
+        .where((F.col("bi") != F.col("bj")) | (F.col("m_l") < F.col("m_r")))
     )
     first = F.col("m_l") < F.col("m_r")
     return joined.select(
@@ -83,7 +111,12 @@ def block_pairs(base: DataFrame, member: str, via: str, block_size: int) -> Data
 
 
 def cross_block_pairs(
-    left: DataFrame, right: DataFrame, member: str, via: str, block_size: int = DEFAULT_BLOCK_SIZE
+    left: DataFrame,
+    right: DataFrame,
+    member: str,
+    via: str,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    num_partitions: int | None = None,
 ) -> DataFrame:
     """Every left member with every right member sharing a ``via`` value.
 
@@ -115,7 +148,13 @@ def cross_block_pairs(
         F.explode(F.sequence(F.lit(0), F.col("b_l") - 1)).alias("bi"),
         F.pmod(F.xxhash64(member), F.col("b_r").cast("long")).cast("int").alias("bj"),
     )
-    return lb.join(rb, [via, "bi", "bj"]).select("m_l", "m_r", via, "s_l", "s_r")
+    parts = pair_partitions(left.sparkSession, num_partitions)
+    key = [via, "bi", "bj"]
+    return (
+        lb.repartition(parts, *key)
+        .join(rb.repartition(parts, *key), key)
+        .select("m_l", "m_r", via, "s_l", "s_r")
+    )
 
 
 def corated_pairs(
@@ -186,46 +225,88 @@ class CodedGraph:
         return df.withColumnRenamed(column, "__code").join(table, "__code").select(*cols)
 
 
+def _sums(pairs: DataFrame, a: str, b: str, x: str, y: str) -> DataFrame:
+    """Co-rating count and the five running sums per (a, b)."""
+    xs, ys = F.col(x), F.col(y)
+    keys = [a] if a == b else [a, b]
+    return pairs.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_corated"),
+        F.sum(xs).alias("sx"),
+        F.sum(ys).alias("sy"),
+        F.sum(xs * ys).alias("sxy"),
+        F.sum(xs * xs).alias("sxx"),
+        F.sum(ys * ys).alias("syy"),
+    )
+
+
 def coded_similarity(
-    cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
+    cells: DataFrame,
+    axis: Axis,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
+    num_partitions: int | None = None,
 ) -> CodedGraph:
     """The similarity graph computed on integer codes of the entity ids.
 
     The pair rows are the bulk of the work (one per co-rated pair per
-    group), so they carry two ints instead of two strings: the shuffle into
-    the pair aggregate shrinks and its key is one packed long.  Only the
-    surviving edges are decoded.
+    group), so they carry two ints instead of two strings, and only the
+    surviving edges are decoded.  The coded cells are checkpointed: the
+    size check and both sides of the pair join read them without
+    recomputing the ratings.
+
+    Two exact plans, chosen by the number of cells:
+
+    - at most ``broadcast_cells``: the cells are broadcast and joined to
+      the cells partitioned by entity, so all pairs of one entity a form in
+      the task holding a.  Their sums then aggregate fully in that task,
+      and the grouping by (a, b) needs no further shuffle.
+    - more: the blocked self-join (``block_pairs``), then a shuffle of the
+      partial sums by pair.
     """
+    spark = cells.sparkSession
+    checkpoint_root(spark)
     codes = dense_index(cells, axis.entity)
-    coded = cells.join(codes, axis.entity).select(
-        F.col("idx").alias("m"), axis.via, "stars"
-    )
-    pairs = block_pairs(coded, "m", axis.via, block_size)
-    key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
-    x, y = F.col("stars_a"), F.col("stars_b")
-    sums = pairs.groupBy(key.alias("pair")).agg(
-        F.count(F.lit(1)).alias("n_corated"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
+    coded = (
+        cells.join(codes, axis.entity)
+        .select(F.col("idx").alias("m"), axis.via, "stars")
+        .checkpoint(eager=True)
     )
+    if coded.count() <= broadcast_cells:
+        parts = pair_partitions(spark, num_partitions)
+        other = F.broadcast(
+            coded.select(F.col("m").alias("m_b"), axis.via, F.col("stars").alias("stars_b"))
+        )
+        pairs = (
+            coded.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
+            .repartition(parts, "m_a")
+            .join(other, axis.via)
+            .where(F.col("m_a") < F.col("m_b"))
+        )
+        sums = _sums(pairs, "m_a", "m_b", "stars_a", "stars_b")
+        ends = [F.col("m_a").alias("a"), F.col("m_b").alias("b")]
+    else:
+        pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
+        key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
+        sums = _sums(pairs.withColumn("pair", key), "pair", "pair", "stars_a", "stars_b")
+        ends = [
+            F.shiftright("pair", 32).cast("int").alias("a"),
+            F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b"),
+        ]
     w = pearson_weight(
         F.col("n_corated"), F.col("sx"), F.col("sy"), F.col("sxy"),
         F.col("sxx"), F.col("syy"),
     )
-    edges = sums.select(
-        F.shiftright("pair", 32).cast("int").alias("a"),
-        (F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))).cast("int").alias("b"),
-        "n_corated",
-        w.alias("weight"),
-    ).where(F.col("weight").isNotNull())
+    edges = sums.select(*ends, "n_corated", w.alias("weight")).where(
+        F.col("weight").isNotNull()
+    )
     return CodedGraph(edges, codes, axis)
 
 
 def similarity(
-    cells: DataFrame, axis: Axis, block_size: int = DEFAULT_BLOCK_SIZE
+    cells: DataFrame,
+    axis: Axis,
+    block_size: int = DEFAULT_BLOCK_SIZE,
+    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
 ) -> DataFrame:
     """Pearson similarity graph over co-rated cells.
 
@@ -233,7 +314,7 @@ def similarity(
     pair a < b with a non-zero numerator: ``<entity>_a``, ``<entity>_b``,
     ``n_corated`` and ``weight`` in [-1, 1].
     """
-    graph = coded_similarity(cells, axis, block_size)
+    graph = coded_similarity(cells, axis, block_size, broadcast_cells)
     out = graph.decode(graph.edges, "a", axis.a)
     return graph.decode(out, "b", axis.b)
 
@@ -315,9 +396,11 @@ def neighbors(
     direction: str = FORWARD,
     k: int = DEFAULT_K,
     block_size: int = DEFAULT_BLOCK_SIZE,
+    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
 ) -> DataFrame:
     """Similarity graph, oriented and cut to the top k per entity."""
-    return graph_neighbors(coded_similarity(cells, axis, block_size), direction, k)
+    graph = coded_similarity(cells, axis, block_size, broadcast_cells)
+    return graph_neighbors(graph, direction, k)
 
 
 def corated_pair_counts(cells: DataFrame) -> DataFrame:

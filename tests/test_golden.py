@@ -130,9 +130,27 @@ def test_golden_rmse_per_method(golden):
         assert table[method][1] == pytest.approx(value, abs=1e-6)
 
 
-def test_block_size_does_not_change_the_graph(golden):
+def test_join_plan_and_block_size_do_not_change_the_graph(golden):
     cells = matrix_cells(golden[0])
     for axis in (USER_AXIS, ITEM_AXIS):
-        whole = sorted(tuple(r) for r in similarity(cells, axis).collect())
-        split = sorted(tuple(r) for r in similarity(cells, axis, block_size=2).collect())
-        assert whole == split
+        broadcast = sorted(tuple(r) for r in similarity(cells, axis).collect())
+        whole = sorted(
+            tuple(r) for r in similarity(cells, axis, broadcast_cells=0).collect()
+        )
+        split = sorted(
+            tuple(r)
+            for r in similarity(cells, axis, block_size=2, broadcast_cells=0).collect()
+        )
+        assert broadcast == whole == split
+
+
+def test_blocked_plan_predictions(golden):
+    ratings, requests = golden
+    out = predict_neighbors(
+        ratings, requests, USER_AXIS, "symmetric", 5, block_size=3, broadcast_cells=0
+    ).collect()
+    got = sorted((r.user_id, r.business_id, r.prediction) for r in out)
+    want = sorted((row[0], row[1], row[4]) for row in EXPECTED)
+    for (gu, gb, gp), (wu, wb, wp) in zip(got, want):
+        assert (gu, gb) == (wu, wb)
+        assert gp == pytest.approx(wp, abs=1e-6)
