@@ -23,6 +23,7 @@ from rateweave.operators.similarity import (
     DEFAULT_BROADCAST_CELLS,
     DEFAULT_K,
     FORWARD,
+    materialize,
     neighbors,
 )
 
@@ -125,7 +126,7 @@ def predict_neighbors(
     """
     umeans = user_means(ratings)
     imeans = item_means(ratings)
-    cells = matrix_cells(ratings)
+    cells = materialize(matrix_cells(ratings))
     topk = neighbors(cells, axis, direction, k, block_size, broadcast_cells)
     own_means = umeans if axis == USER_AXIS else imeans
     adjustments = neighbor_adjustments(requests, topk, cells, own_means, axis)

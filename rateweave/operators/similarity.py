@@ -203,19 +203,22 @@ def weights_from_sums(sums: DataFrame, axis: Axis) -> DataFrame:
 
 @dataclass
 class CodedGraph:
-    """A similarity graph on dense integer codes, with the code table.
+    """A similarity graph, possibly on dense integer codes of the ids.
 
-    ``edges`` has ``a``, ``b`` (int codes, a < b), ``n_corated`` and
-    ``weight``; ``codes`` maps the entity id to ``idx``.  Codes follow the
-    binary order of the ids, so comparing codes compares ids.
+    ``edges`` has ``a`` < ``b``, ``n_corated`` and ``weight``.  When
+    ``codes`` is set, ``a`` and ``b`` are int codes and ``codes`` maps the
+    entity id to ``idx``; codes follow the binary order of the ids, so
+    comparing codes compares ids.  Without ``codes`` the edges carry ids.
     """
 
     edges: DataFrame
-    codes: DataFrame
+    codes: DataFrame | None
     axis: Axis
 
     def decode(self, df: DataFrame, column: str, name: str) -> DataFrame:
         """Replace code column ``column`` with the id, named ``name``."""
+        if self.codes is None:
+            return df.withColumnRenamed(column, name) if column != name else df
         table = self.codes.select(
             F.col("idx").alias("__code"), F.col(self.axis.entity).alias("__id")
         )
@@ -225,10 +228,9 @@ class CodedGraph:
         return df.withColumnRenamed(column, "__code").join(table, "__code").select(*cols)
 
 
-def _sums(pairs: DataFrame, a: str, b: str, x: str, y: str) -> DataFrame:
-    """Co-rating count and the five running sums per (a, b)."""
+def _sums(pairs: DataFrame, keys: list, x: str, y: str) -> DataFrame:
+    """Co-rating count and the five running sums per pair key."""
     xs, ys = F.col(x), F.col(y)
-    keys = [a] if a == b else [a, b]
     return pairs.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_corated"),
         F.sum(xs).alias("sx"),
@@ -239,6 +241,18 @@ def _sums(pairs: DataFrame, a: str, b: str, x: str, y: str) -> DataFrame:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for the rating matrix, which the similarity join, its size check
+    and the neighbor lookups all read: it is computed once, and the lineage
+    of later stages starts at the written files, so a lost executor does
+    not send them back to the raw reviews.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def coded_similarity(
     cells: DataFrame,
     axis: Axis,
@@ -246,48 +260,43 @@ def coded_similarity(
     broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
     num_partitions: int | None = None,
 ) -> CodedGraph:
-    """The similarity graph computed on integer codes of the entity ids.
-
-    The pair rows are the bulk of the work (one per co-rated pair per
-    group), so they carry two ints instead of two strings, and only the
-    surviving edges are decoded.  The coded cells are checkpointed: the
-    size check and both sides of the pair join read them without
-    recomputing the ratings.
-
-    Two exact plans, chosen by the number of cells:
-
-    - at most ``broadcast_cells``: the cells are broadcast and joined to
-      the cells partitioned by entity, so all pairs of one entity a form in
-      the task holding a.  Their sums then aggregate fully in that task,
-      and the grouping by (a, b) needs no further shuffle.
-    - more: the blocked self-join (``block_pairs``), then a shuffle of the
-      partial sums by pair.
+    """The Pearson similarity graph of one axis, by one of two exact plans.
+
+    The plan is chosen by the number of matrix cells (pass materialized
+    cells: the count reads them once more):
+
+    - at most ``broadcast_cells``: the cells are broadcast and joined to the
+      cells partitioned by entity, so all pairs of one entity a form in the
+      task holding a.  Their sums aggregate fully in that task, and the
+      grouping by (a, b) needs no further shuffle, so ids stay strings.
+    - more: ids are replaced by dense int codes, pairs come from the blocked
+      self-join (``block_pairs``), and partial sums are shuffled by one
+      packed long per pair; only surviving edges are decoded.
     """
     spark = cells.sparkSession
-    checkpoint_root(spark)
-    codes = dense_index(cells, axis.entity)
-    coded = (
-        cells.join(codes, axis.entity)
-        .select(F.col("idx").alias("m"), axis.via, "stars")
-        .checkpoint(eager=True)
-    )
-    if coded.count() <= broadcast_cells:
+    base = cells.select(F.col(axis.entity).alias("m"), axis.via, "stars")
+    if cells.count() <= broadcast_cells:
         parts = pair_partitions(spark, num_partitions)
         other = F.broadcast(
-            coded.select(F.col("m").alias("m_b"), axis.via, F.col("stars").alias("stars_b"))
+            base.select(F.col("m").alias("m_b"), axis.via, F.col("stars").alias("stars_b"))
         )
         pairs = (
-            coded.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
+            base.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
             .repartition(parts, "m_a")
             .join(other, axis.via)
             .where(F.col("m_a") < F.col("m_b"))
         )
-        sums = _sums(pairs, "m_a", "m_b", "stars_a", "stars_b")
+        sums = _sums(pairs, ["m_a", "m_b"], "stars_a", "stars_b")
         ends = [F.col("m_a").alias("a"), F.col("m_b").alias("b")]
+        codes = None
     else:
+        codes = dense_index(cells, axis.entity)
+        coded = cells.join(codes, axis.entity).select(
+            F.col("idx").alias("m"), axis.via, "stars"
+        )
         pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
         key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
-        sums = _sums(pairs.withColumn("pair", key), "pair", "pair", "stars_a", "stars_b")
+        sums = _sums(pairs.withColumn("pair", key), ["pair"], "stars_a", "stars_b")
         ends = [
             F.shiftright("pair", 32).cast("int").alias("a"),
             F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b"),

@@ -21,7 +21,7 @@ from rateweave.plans.sql_common import (
 
 
 def _cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return matrix_cells(load_rating_log(spark, base_dir))
+    return sim.materialize(matrix_cells(load_rating_log(spark, base_dir)))
 
 
 def _corated(spark: SparkSession, base_dir: str, axis: Axis) -> DataFrame:
@@ -79,7 +79,7 @@ def item_neighbors_symmetric(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _adjustments(spark, base_dir, axis: Axis) -> DataFrame:
     ratings = load_rating_log(spark, base_dir)
-    cells = matrix_cells(ratings)
+    cells = sim.materialize(matrix_cells(ratings))
     topk = sim.neighbors(cells, axis, sim.FORWARD)
     means = user_means(ratings) if axis == USER_AXIS else item_means(ratings)
     return neighbor_adjustments(load_requests(spark, base_dir), topk, cells, means, axis)

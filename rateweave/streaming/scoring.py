@@ -36,15 +36,17 @@ def build_user_model(
 ) -> UserModel:
     """Compute and write the model tables, then read them back."""
     spark = ratings.sparkSession
+    matrix_cells(ratings).write.mode("overwrite").parquet(f"{folder}/cells")
+    cells = spark.read.parquet(f"{folder}/cells")
     parts = {
         "user_means": user_means(ratings),
         "item_means": item_means(ratings),
-        "cells": matrix_cells(ratings),
-        "topk": neighbors(matrix_cells(ratings), USER_AXIS, direction, k),
+        "topk": neighbors(cells, USER_AXIS, direction, k),
     }
     for name, df in parts.items():
         df.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return UserModel(**{name: spark.read.parquet(f"{folder}/{name}") for name in parts})
+    tables = {name: spark.read.parquet(f"{folder}/{name}") for name in parts}
+    return UserModel(cells=cells, **tables)
 
 
 def score_batch(model: UserModel, requests: DataFrame) -> DataFrame:
