@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Delete checkpoint files of materialized tables once they are unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming de-duplication state grows with the review ids; RocksDB keeps
     # it on local disk with incremental checkpoints instead of in the heap.
     "spark.sql.streaming.stateStore.providerClass": (
