@@ -43,6 +43,7 @@ def fit_als(
     reg_param: float = REG_PARAM,
     seed: int = SEED,
     num_blocks: int | None = None,
+    materialize_input: bool = True,
 ) -> FactorModel:
     """Fit ALS on every rating (``user_id``, ``business_id``, ``stars``).
 
@@ -55,6 +56,10 @@ def fit_als(
     checkpoint_root(spark)
     if num_blocks is None:
         num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Both id indexes and the encoded ratings read the ratings: compute them once.
+    ratings = ratings.select("user_id", "business_id", "stars")
+    if materialize_input:
+        ratings = ratings.checkpoint(eager=True)
     users = user_index(ratings)
     items = business_index(ratings)
     encoded = encode_ratings(ratings, users, items)
@@ -139,7 +144,9 @@ def predict_als(
     Adds ``prediction``, ``source`` and ``warm`` to the request columns.
     """
     if model is None:
-        model = fit_als(ratings)
+        checkpoint_root(ratings.sparkSession)
+        ratings = ratings.select("user_id", "business_id", "stars").checkpoint(eager=True)
+        model = fit_als(ratings, materialize_input=False)
     cols = requests.columns
     scored = score_requests(model, requests)
     withm = attach_means(scored, user_means(ratings), item_means(ratings))
