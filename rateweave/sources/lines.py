@@ -192,3 +192,20 @@ def training_ratings(parsed: DataFrame) -> DataFrame:
         "stars",
         F.struct("file", "line_no").alias("seq"),
     )
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Training files at ``path`` as a rating log (later lines win in the matrix)."""
+    return training_ratings(parse_training_lines(read_lines(spark, path)))
+
+
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """Request files at ``path`` as (user_id, business_id, stars) rows."""
+    return parse_request_lines(read_lines(spark, path)).select(
+        "user_id", "business_id", "stars"
+    )
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """A prediction folder written earlier, as typed rows with their positions."""
+    return read_prediction_lines(read_lines(spark, path))
