@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rateweave.operators.evaluation import latest_per_pair, score_predictions
 from rateweave.operators.ratings import rating_matrix
