@@ -5,36 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the HyperLogLog++ sketches.  At 1% the
-# estimates fall within 3% of the truth with well over 95% confidence.
-DISTINCT_COUNT_RSD = 0.01
+# HyperLogLog sketch sizes (log2 of the register count).  The relative
+# standard error is about 1.04 / sqrt(2 ** lg_k): 1.15% at 13, so 3% is
+# about 2.6 standard errors; 1.6% at 12, so 5% is about 3 of them.  Small
+# cardinalities are counted exactly by the sketch's list and set modes.
+DISTINCT_COUNT_LG_K = 13
+RATERS_LG_K = 12
 
-# A finer sketch per business: within 5% (or 2 raters) for 95% of them.
-RATERS_RSD = 0.015
 
+def approx_distinct(column, lg_k: int) -> "F.Column":
+    """Estimated distinct values of ``column`` from a HyperLogLog sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
 
-def approx_distinct_counts(ratings: DataFrame, rsd: float = DISTINCT_COUNT_RSD) -> DataFrame:
+
+def approx_distinct_counts(ratings: DataFrame, lg_k: int = DISTINCT_COUNT_LG_K) -> DataFrame:
     """Estimated distinct users, businesses and (user, business) pairs.
 
-    One pass with three mergeable HyperLogLog++ sketches; each task ships
-    a fixed-size sketch, whatever the skew of the ids.
+    One pass with three mergeable HyperLogLog sketches; each task ships a
+    fixed-size sketch, whatever the skew of the ids.  The pair is sketched
+    through a 64-bit hash of both ids, which no separator character can
+    make ambiguous; its collisions are negligible next to the sketch error.
     """
-    pair = F.concat_ws("\u0000", "user_id", "business_id")
+    pair = F.xxhash64("user_id", "business_id")
     return ratings.agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_users"),
-        F.approx_count_distinct("business_id", rsd).alias("n_businesses"),
-        F.approx_count_distinct(pair, rsd).alias("n_pairs"),
+        approx_distinct(F.col("user_id"), lg_k).alias("n_users"),
+        approx_distinct(F.col("business_id"), lg_k).alias("n_businesses"),
+        approx_distinct(pair, lg_k).alias("n_pairs"),
     )
 
 
-def approx_raters_per_business(ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
+def approx_raters_per_business(ratings: DataFrame, lg_k: int = RATERS_LG_K) -> DataFrame:
     """Estimated distinct raters per business, for finding hot businesses.
 
     The sketch aggregates partially, so a business holding a third of the
     ratings still sends one small sketch per map task to its reducer.
     """
     return ratings.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_raters")
+        approx_distinct(F.col("user_id"), lg_k).alias("n_raters")
     )
 
 
