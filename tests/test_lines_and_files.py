@@ -177,3 +177,16 @@ def test_predict_from_lines_means_count_every_line(spark):
     reqs = lines_df(spark, ["user_id,business_id", "a,z", "c,x"], file="r.csv")
     got = {(r.user_id, r.business_id): r.prediction for r in predict_from_lines(lines, reqs, 2).collect()}
     assert got == {("a", "z"): 3.0, ("c", "x"): 3.0}
+
+
+def test_query_runner_resolves_and_writes(spark, data_dir):
+    from rateweave.plans.run import resolve, run_query
+
+    with pytest.raises(ValueError):
+        resolve("os.system")
+    with pytest.raises(ValueError):
+        resolve("ratings._private")
+    base = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="runner-", dir="/tmp"), "means")
+    run_query(spark, "ratings.user_means", base).write.parquet(out)
+    assert spark.read.parquet(out).count() == run_query(spark, "ratings.user_means", base).count()
