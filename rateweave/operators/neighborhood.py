@@ -127,7 +127,9 @@ def predict_neighbors(
     umeans = user_means(ratings)
     imeans = item_means(ratings)
     cells = materialize(matrix_cells(ratings))
-    topk = neighbors(cells, axis, direction, k, block_size, broadcast_cells)
+    # Only requested entities need neighbor lists.
+    requested = requests.select(axis.entity)
+    topk = neighbors(cells, axis, direction, k, block_size, broadcast_cells, requested)
     own_means = umeans if axis == USER_AXIS else imeans
     adjustments = neighbor_adjustments(requests, topk, cells, own_means, axis)
     return assemble_predictions(requests, adjustments, umeans, imeans, axis, default, keep)

@@ -259,9 +259,15 @@ def coded_similarity(
     block_size: int = DEFAULT_BLOCK_SIZE,
     broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
     num_partitions: int | None = None,
+    sources: DataFrame | None = None,
 ) -> CodedGraph:
     """The Pearson similarity graph of one axis, by one of two exact plans.
 
+    With ``sources`` (a one-column DataFrame of entity ids), only the edges
+    whose smaller end is a source are formed: exactly the edges a forward
+    neighbor list of a source can use, with the same weights, and a subset
+    of the full pair work.
+
     The plan is chosen by the number of matrix cells (pass materialized
     cells: the count reads them once more):
 
@@ -275,13 +281,19 @@ def coded_similarity(
     """
     spark = cells.sparkSession
     base = cells.select(F.col(axis.entity).alias("m"), axis.via, "stars")
+    wanted = None
+    if sources is not None:
+        wanted = sources.select(F.col(sources.columns[0]).alias("m")).where(
+            F.col("m").isNotNull()
+        ).distinct()
     if cells.count() <= broadcast_cells:
         parts = pair_partitions(spark, num_partitions)
         other = F.broadcast(
             base.select(F.col("m").alias("m_b"), axis.via, F.col("stars").alias("stars_b"))
         )
+        left = base if wanted is None else base.join(wanted, "m", "left_semi")
         pairs = (
-            base.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
+            left.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
             .repartition(parts, "m_a")
             .join(other, axis.via)
             .where(F.col("m_a") < F.col("m_b"))
@@ -294,7 +306,23 @@ def coded_similarity(
         coded = cells.join(codes, axis.entity).select(
             F.col("idx").alias("m"), axis.via, "stars"
         )
-        pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
+        if wanted is None:
+            pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
+        else:
+            wanted_codes = wanted.join(
+                codes.select(F.col(axis.entity).alias("m"), F.col("idx").alias("code")), "m"
+            ).select(F.col("code").alias("m"))
+            left = coded.join(wanted_codes, "m", "left_semi")
+            pairs = (
+                cross_block_pairs(left, coded, "m", axis.via, block_size, num_partitions)
+                .where(F.col("m_l") < F.col("m_r"))
+                .select(
+                    F.col("m_l").alias("m_a"),
+                    F.col("m_r").alias("m_b"),
+                    F.col("s_l").alias("stars_a"),
+                    F.col("s_r").alias("stars_b"),
+                )
+            )
         key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
         sums = _sums(pairs.withColumn("pair", key), ["pair"], "stars_a", "stars_b")
         ends = [
@@ -406,9 +434,16 @@ def neighbors(
     k: int = DEFAULT_K,
     block_size: int = DEFAULT_BLOCK_SIZE,
     broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
+    sources: DataFrame | None = None,
 ) -> DataFrame:
-    """Similarity graph, oriented and cut to the top k per entity."""
-    graph = coded_similarity(cells, axis, block_size, broadcast_cells)
+    """Similarity graph, oriented and cut to the top k per entity.
+
+    ``sources`` limits a forward graph to the neighbor lists of those
+    entities (exact for them); it is ignored for the symmetric direction.
+    """
+    if direction != FORWARD:
+        sources = None
+    graph = coded_similarity(cells, axis, block_size, broadcast_cells, sources=sources)
     return graph_neighbors(graph, direction, k)
 
 

@@ -80,9 +80,10 @@ def item_neighbors_symmetric(spark: SparkSession, base_dir: str) -> DataFrame:
 def _adjustments(spark, base_dir, axis: Axis) -> DataFrame:
     ratings = load_rating_log(spark, base_dir)
     cells = sim.materialize(matrix_cells(ratings))
-    topk = sim.neighbors(cells, axis, sim.FORWARD)
+    requests = load_requests(spark, base_dir)
+    topk = sim.neighbors(cells, axis, sim.FORWARD, sources=requests.select(axis.entity))
     means = user_means(ratings) if axis == USER_AXIS else item_means(ratings)
-    return neighbor_adjustments(load_requests(spark, base_dir), topk, cells, means, axis)
+    return neighbor_adjustments(requests, topk, cells, means, axis)
 
 
 def user_cf_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:

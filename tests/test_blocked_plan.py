@@ -62,3 +62,24 @@ def test_blocked_predictions_match_sql(spark, data_dir, axis, direction, sql):
         keep=["user_id", "business_id"],
     ).select("user_id", "business_id", "prediction")
     assert same_rows(got.collect(), duck_rows(base, sql))
+
+
+@pytest.mark.parametrize("broadcast_cells", [10**9, 0], ids=["broadcast", "blocked"])
+def test_forward_lists_limited_to_sources_are_exact(spark, data_dir, broadcast_cells):
+    from rateweave.operators.similarity import neighbors as top
+
+    base = os.path.join(data_dir, "odd")
+    cells = matrix_cells(load_rating_log(spark, base))
+    # The users named in the requests, as a prediction job limits them.
+    sources = load_requests(spark, base).select("user_id")
+    kept = {r.user_id for r in sources.collect()}
+    full = [
+        tuple(r)
+        for r in top(cells, USER_AXIS, "forward", broadcast_cells=broadcast_cells, block_size=6).collect()
+        if r.user_id in kept
+    ]
+    limited = top(
+        cells, USER_AXIS, "forward", broadcast_cells=broadcast_cells, block_size=6, sources=sources
+    ).collect()
+    assert full
+    assert sorted(full) == sorted(tuple(r) for r in limited)
