@@ -1,14 +1,22 @@
 """Co-rated pairs, Pearson similarity graphs and top-k neighbor lists.
 
 The pair join is where a neighborhood method spends its time: a business
-with d raters gives d(d-1)/2 user pairs.  A plain self-join on the business
-id would put all of a hot business's pairs into one task, and AQE cannot see
-that skew because the join *input* of that key is small.  So every group is
-split into ``ceil(d / block_size)`` blocks by a hash of the member id, and
-the join key becomes (group, block i, block j) with i <= j.  Each task then
-pairs at most ``block_size`` members with at most ``block_size`` others, and
-the quadratic work of a hot group spreads over ``B(B+1)/2`` tasks.  Nothing
-is sampled or capped: every pair is formed exactly once.
+with d raters gives d(d-1)/2 user pairs.  Two exact plans are used,
+chosen by counting the (materialized) matrix cells:
+
+- Small matrix: the cells are broadcast and joined to the cells
+  partitioned by entity, so every pair of an entity a forms, and its sums
+  complete, in the task holding a.  There is no pair shuffle, and a hot
+  business's pairs spread over the tasks of its raters.
+- Large matrix: a plain self-join on the business id would put all of a
+  hot business's pairs into one task, and AQE cannot see that skew because
+  the join *input* of that key is small.  So every group is split into
+  ``ceil(d / block_size)`` blocks by a hash of the member, and the join key
+  becomes (group, block i, block j) with i <= j.  Each join key pairs at
+  most ``block_size`` members with at most ``block_size`` others, and the
+  quadratic work of a hot group spreads over ``B(B+1)/2`` keys.
+
+Nothing is sampled or capped: every pair is formed exactly once.
 """
 
 from __future__ import annotations
@@ -18,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rateweave.functions.expressions import Axis, pearson_weight
+from rateweave.functions.expressions import ITEM_AXIS, USER_AXIS, Axis, pearson_weight
 from rateweave.operators.encoding import dense_index
 from rateweave.session import checkpoint_root
 
@@ -40,11 +48,6 @@ FORWARD = "forward"
 SYMMETRIC = "symmetric"
 
 
-def group_sizes(cells: DataFrame, axis: Axis) -> DataFrame:
-    """Members per co-rating group (raters per business on the user axis)."""
-    return cells.groupBy(axis.via).agg(F.count(F.lit(1)).alias("n_members"))
-
-
 def pair_partitions(spark, num_partitions: int | None = None) -> int:
     """Partitions of a pair join: explicit, else the session's shuffle setting."""
     if num_partitions is not None:
@@ -176,31 +179,6 @@ def corated_pairs(
     )
 
 
-def pair_sums(pairs: DataFrame, axis: Axis) -> DataFrame:
-    """Co-rating count and the five running sums per (a, b)."""
-    x, y = F.col("stars_a"), F.col("stars_b")
-    return pairs.groupBy(axis.a, axis.b).agg(
-        F.count(F.lit(1)).alias("n_corated"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-    )
-
-
-def weights_from_sums(sums: DataFrame, axis: Axis) -> DataFrame:
-    """Pearson weights from pair sums; pairs without correlation are dropped."""
-    w = pearson_weight(
-        F.col("n_corated"), F.col("sx"), F.col("sy"), F.col("sxy"),
-        F.col("sxx"), F.col("syy"),
-    )
-    return (
-        sums.select(axis.a, axis.b, "n_corated", w.alias("weight"))
-        .where(F.col("weight").isNotNull())
-    )
-
-
 @dataclass
 class CodedGraph:
     """A similarity graph, possibly on dense integer codes of the ids.
@@ -356,16 +334,14 @@ def similarity(
     return graph.decode(out, "b", axis.b)
 
 
-def user_similarity(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    from rateweave.functions.expressions import USER_AXIS
-
-    return similarity(cells, USER_AXIS, block_size)
-
+def user_similarity(cells: DataFrame, **kw) -> DataFrame:
+    """The user-user Pearson graph (``user_a``, ``user_b``, ...)."""
+    return similarity(cells, USER_AXIS, **kw)
 
-def item_similarity(cells: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    from rateweave.functions.expressions import ITEM_AXIS
 
-    return similarity(cells, ITEM_AXIS, block_size)
+def item_similarity(cells: DataFrame, **kw) -> DataFrame:
+    """The business-business Pearson graph (``business_a``, ``business_b``, ...)."""
+    return similarity(cells, ITEM_AXIS, **kw)
 
 
 def similarity_edges(sims: DataFrame, axis: Axis, direction: str = FORWARD) -> DataFrame:
