@@ -2,7 +2,7 @@
 
 ``run_job`` is the entry point a scheduler calls.  Method 1 is ALS, method 2
 user-based neighbors and method 3 item-based neighbors (both with forward
-edges, k = 5, as the classic job builds them).  Each training line is one
+edges, k = 5).  Each training line is one
 rating: means count every line, and the matrix cell of a pair is its last
 line (largest file, then line number).  Malformed lines are written to a
 quarantine folder instead of failing the job.

@@ -13,6 +13,7 @@ from rateweave.operators.encoding import dense_index
 
 @pytest.fixture(scope="module")
 def planted(spark):
+    # Made up for the test: a rank-2 matrix plus small noise.
     rng = np.random.default_rng(7)
     users, items, rank = 60, 40, 2
     u = rng.normal(0, 1, (users, rank))

@@ -16,6 +16,7 @@ from rateweave.operators.neighborhood import predict_neighbors
 from rateweave.operators.ratings import matrix_cells
 from rateweave.operators.similarity import similarity
 
+# Made up for the test: user -> business -> stars (a list is a re-rating).
 MATRIX = {
     "u1": {"b1": 5, "b2": 3, "b3": 4},
     "u2": {"b1": 4, "b2": 2, "b3": 3, "b4": [1, 5]},

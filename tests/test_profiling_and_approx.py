@@ -75,6 +75,7 @@ def test_content_based_covers_every_request(spark, base):
 
 
 def test_content_based_uses_categories_for_unrated_businesses(spark):
+    # Made up for the test: two categories with clearly different ratings.
     ratings = spark.createDataFrame(
         [("u1", "p1", 5.0, 0), ("u2", "p1", 4.0, 1), ("u1", "s1", 1.0, 2), ("u2", "s1", 2.0, 3)],
         "user_id string, business_id string, stars double, seq long",
