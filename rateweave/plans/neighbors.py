@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rateweave.functions.expressions import ITEM_AXIS, USER_AXIS, Axis
+from rateweave.operators import approx, content
 from rateweave.operators import similarity as sim
 from rateweave.operators.neighborhood import neighbor_adjustments, predict_neighbors
 from rateweave.operators.ratings import item_means, matrix_cells, user_means
-from rateweave.plans.common import load_rating_log, load_requests
+from rateweave.plans.common import load_businesses, load_rating_log, load_requests
 from rateweave.plans.sql_common import (
     RATINGS_CTES,
     REQUEST_CTES,
@@ -205,17 +206,12 @@ PREDICT_ITEM_CF_SYMMETRIC_SQL = _predict_sql("item", "symmetric")
 
 def approx_user_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most similar users per user, without pairing hot-business raters."""
-    from rateweave.operators.approx import approx_user_neighbors as approx
-
-    return approx(_cells(spark, base_dir))
+    return approx.approx_user_neighbors(_cells(spark, base_dir))
 
 
 def content_based_predict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions from business categories and each user's category taste."""
-    from rateweave.operators.content import content_based_predict as content
-    from rateweave.plans.common import load_businesses
-
-    return content(
+    return content.content_based_predict(
         load_rating_log(spark, base_dir),
         load_businesses(spark, base_dir),
         load_requests(spark, base_dir).select("user_id", "business_id"),
