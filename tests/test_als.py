@@ -85,3 +85,24 @@ def test_dense_index_follows_binary_order(spark):
     assert got == want
     idx = sorted(r.idx for r in dense_index(df, "id", num_partitions=3).collect())
     assert idx == list(range(len(want)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_training_rmse_beats_the_global_mean_on_the_tables(spark, data_dir, folder):
+    import os
+
+    from rateweave.operators.als import warm_scores
+    from rateweave.plans.common import load_ratings
+
+    ratings = load_ratings(spark, os.path.join(data_dir, folder)).select(
+        "user_id", "business_id", "stars"
+    )
+    model = fit_als(ratings)
+    mean = ratings.agg(F.avg("stars")).first()[0]
+    row = warm_scores(model, ratings).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg((F.col("stars") - F.col("prediction")) ** 2)).alias("als"),
+        F.sqrt(F.avg((F.col("stars") - F.lit(mean)) ** 2)).alias("mean"),
+    ).first()
+    assert row.n == ratings.count()
+    assert row.als < row.mean
