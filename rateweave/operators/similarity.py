@@ -349,7 +349,9 @@ def similarity_edges(sims: DataFrame, axis: Axis, direction: str = FORWARD) -> D
 
     ``forward`` gives each pair one edge, from the smaller id to the larger:
     an entity only sees neighbors with a larger id.  ``symmetric`` gives
-    both edges.  Columns: entity id, ``neighbor_id``, ``weight``.
+    both edges, emitted from one pass over the graph (a two-element array
+    per pair, exploded) rather than a union that would compute the graph
+    twice.  Columns: entity id, ``neighbor_id``, ``weight``.
     """
     forward = sims.select(
         F.col(axis.a).alias(axis.entity),
@@ -359,12 +361,15 @@ def similarity_edges(sims: DataFrame, axis: Axis, direction: str = FORWARD) -> D
     if direction == FORWARD:
         return forward
     if direction == SYMMETRIC:
-        backward = sims.select(
-            F.col(axis.b).alias(axis.entity),
-            F.col(axis.a).alias("neighbor_id"),
-            "weight",
+        both = F.array(
+            F.struct(F.col(axis.a).alias("e"), F.col(axis.b).alias("n"), F.col("weight").alias("w")),
+            F.struct(F.col(axis.b).alias("e"), F.col(axis.a).alias("n"), F.col("weight").alias("w")),
+        )
+        return sims.select(F.explode(both).alias("edge")).select(
+            F.col("edge.e").alias(axis.entity),
+            F.col("edge.n").alias("neighbor_id"),
+            F.col("edge.w").alias("weight"),
         )
-        return forward.unionByName(backward)
     raise ValueError(f"direction must be {FORWARD!r} or {SYMMETRIC!r}, not {direction!r}")
 
 
