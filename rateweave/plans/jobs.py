@@ -24,7 +24,7 @@ from rateweave.operators.als import predict_als
 from rateweave.operators.neighborhood import predict_neighbors
 from rateweave.operators.similarity import DEFAULT_K, FORWARD
 from rateweave.sources import lines as ln
-from rateweave.sources.sinks import write_predictions
+from rateweave.sources.sinks import stage_parquet, stage_predictions
 
 METHODS = {1: "als", 2: "user", 3: "item"}
 
@@ -82,17 +82,24 @@ def run_job(
     The method is checked before anything is read or written.  The output
     folder is refused if it exists unless ``mode='append'``.  Malformed
     lines go to ``quarantine_path`` (default ``<out_path>_quarantine``) as
-    parquet.
+    parquet.  Both are staged and only moved into place once both are
+    written.
     """
     check_method(method)
+    qpath = quarantine_path or out_path.rstrip("/") + "_quarantine"
     train_lines = ln.read_lines(spark, train_path)
     request_lines = ln.read_lines(spark, request_path)
     predictions = predict_from_lines(train_lines, request_lines, method)
-    write_predictions(predictions, out_path, mode)
-    qpath = quarantine_path or out_path.rstrip("/") + "_quarantine"
-    quarantine(train_lines, request_lines).write.mode(
-        "append" if mode == "append" else "errorifexists"
-    ).parquet(qpath)
+    # Both outputs are written to staging folders first and published
+    # together at the end, so a stopped run leaves neither behind.
+    staged = [stage_predictions(predictions, out_path, mode)]
+    try:
+        staged.append(stage_parquet(quarantine(train_lines, request_lines), qpath, mode))
+    except BaseException:
+        staged[0].discard()
+        raise
+    for output in staged:
+        output.publish()
 
 
 def main(argv: list[str] | None = None) -> None:

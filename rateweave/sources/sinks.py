@@ -29,26 +29,55 @@ def _fs_and_path(spark, path: str):
     return jvm, fs, hpath
 
 
-def write_predictions(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write (user_id, business_id, prediction) rows as prediction files.
+class StagedOutput:
+    """Rows written to a hidden folder beside ``path``, not yet published.
 
-    ``mode`` is ``errorifexists`` (refuse an existing folder) or ``append``
-    (add new part files, each with its own header, beside the old ones).
+    ``publish`` moves them into place: a rename of the whole folder when the
+    target is new, else (append) a rename of each part file into it.  The
+    staging folder is made by this run and removed by it.
     """
-    if mode not in WRITE_MODES:
-        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-    spark = df.sparkSession
-    jvm, fs, target = _fs_and_path(spark, path)
-    if mode != "append" and fs.exists(target):
-        raise FileExistsError(f"output folder already exists: {path}")
+
+    def __init__(self, spark, path: str, mode: str):
+        if mode not in WRITE_MODES:
+            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+        self.path, self.mode = path, mode
+        self.jvm, self.fs, self.target = _fs_and_path(spark, path)
+        if mode != "append" and self.fs.exists(self.target):
+            raise FileExistsError(f"output folder already exists: {path}")
+        self.staging = self.jvm.org.apache.hadoop.fs.Path(
+            self.target.getParent(), f".{self.target.getName()}.staging-{uuid.uuid4().hex}"
+        )
+
+    def publish(self) -> None:
+        fs, target = self.fs, self.target
+        try:
+            if self.mode != "append" or not fs.exists(target):
+                if not fs.rename(self.staging, target):
+                    raise IOError(f"could not move output into {self.path}")
+                return
+            tag = uuid.uuid4().hex[:12]
+            for status in fs.listStatus(self.staging):
+                name = status.getPath().getName()
+                if name.startswith("part-"):
+                    dest = self.jvm.org.apache.hadoop.fs.Path(target, f"{tag}-{name}")
+                    if not fs.rename(status.getPath(), dest):
+                        raise IOError(f"could not move {name} into {self.path}")
+        finally:
+            self.discard()
+
+    def discard(self) -> None:
+        if self.fs.exists(self.staging):
+            self.fs.delete(self.staging, True)
+
+
+def stage_predictions(df: DataFrame, path: str, mode: str = "errorifexists") -> StagedOutput:
+    """Write prediction files to a staging folder; ``publish`` moves them."""
+    staged = StagedOutput(df.sparkSession, path, mode)
     out = df.select(
         F.col("user_id").alias(PREDICTION_HEADER[0]),
         F.col("business_id").alias(PREDICTION_HEADER[1]),
         F.col("prediction").cast("string").alias(PREDICTION_HEADER[2]),
     )
-    staging = jvm.org.apache.hadoop.fs.Path(
-        target.getParent(), f".{target.getName()}.staging-{uuid.uuid4().hex}"
-    )
     (
         out.write.mode("errorifexists")
         .option("header", True)
@@ -58,20 +87,22 @@ def write_predictions(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .option("nullValue", "")
-        .csv(staging.toString())
+        .csv(staged.staging.toString())
     )
-    try:
-        if mode != "append" or not fs.exists(target):
-            if not fs.rename(staging, target):
-                raise IOError(f"could not move output into {path}")
-            return
-        tag = uuid.uuid4().hex[:12]
-        for status in fs.listStatus(staging):
-            name = status.getPath().getName()
-            if name.startswith("part-"):
-                dest = jvm.org.apache.hadoop.fs.Path(target, f"{tag}-{name}")
-                if not fs.rename(status.getPath(), dest):
-                    raise IOError(f"could not move {name} into {path}")
-    finally:
-        if fs.exists(staging):
-            fs.delete(staging, True)
+    return staged
+
+
+def stage_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> StagedOutput:
+    """Write ``df`` as parquet to a staging folder; ``publish`` moves it."""
+    staged = StagedOutput(df.sparkSession, path, mode)
+    df.write.mode("errorifexists").parquet(staged.staging.toString())
+    return staged
+
+
+def write_predictions(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write (user_id, business_id, prediction) rows as prediction files.
+
+    ``mode`` is ``errorifexists`` (refuse an existing folder) or ``append``
+    (add new part files, each with its own header, beside the old ones).
+    """
+    stage_predictions(df, path, mode).publish()

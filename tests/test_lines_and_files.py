@@ -190,3 +190,20 @@ def test_query_runner_resolves_and_writes(spark, data_dir):
     out = os.path.join(tempfile.mkdtemp(prefix="runner-", dir="/tmp"), "means")
     run_query(spark, "ratings.user_means", base).write.parquet(out)
     assert spark.read.parquet(out).count() == run_query(spark, "ratings.user_means", base).count()
+
+
+def test_job_publishes_both_outputs_or_neither(spark):
+    folder = tempfile.mkdtemp(prefix="job-atomic-", dir="/tmp")
+    train = os.path.join(folder, "train.csv")
+    req = os.path.join(folder, "req.csv")
+    with open(train, "w") as fh:
+        fh.write("\n".join(TRAIN) + "\n")
+    with open(req, "w") as fh:
+        fh.write("user_id,business_id\nu1,b1\n")
+    out = os.path.join(folder, "out")
+    # An existing quarantine folder makes the run refuse before publishing.
+    os.makedirs(out + "_quarantine")
+    with pytest.raises(FileExistsError):
+        run_job(spark, train, req, 2, out)
+    assert not os.path.exists(out)
+    assert not [n for n in os.listdir(folder) if "staging" in n]
