@@ -30,7 +30,7 @@ TEXTS_PER_LANGUAGE = 1000
 WINDOWS_PER_TEXT = 3
 MAX_LANGUAGES = 200
 
-EPOCHS = 12
+STEPS = 2400
 BATCH = 64
 LEARNING_RATE = 0.005
 
@@ -123,17 +123,17 @@ def train(texts: list[bytes], answers: list[str], seed: int = 0) -> ByteNetwork:
     numbers = np.searchsorted(languages, answers)
     means = [np.zeros_like(p) for p in network.parameters()]
     squares = [np.zeros_like(p) for p in network.parameters()]
-    step = 0
-    for epoch in range(EPOCHS):
-        order = rng.permutation(len(windows))
-        rate = LEARNING_RATE * (1 - epoch / EPOCHS)
-        for start in range(0, len(order), BATCH):
-            batch, step = order[start : start + BATCH], step + 1
-            found = network.gradients(windows[batch], numbers[batch])
-            for p, g, m, s in zip(network.parameters(), found, means, squares):
-                m += 0.1 * (g - m)
-                s += 0.001 * (g * g - s)
-                p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
+    order = rng.permutation(len(windows))
+    for step in range(1, STEPS + 1):
+        if len(order) < BATCH:
+            order = np.concatenate([order, rng.permutation(len(windows))])
+        batch, order = order[:BATCH], order[BATCH:]
+        found = network.gradients(windows[batch], numbers[batch])
+        rate = LEARNING_RATE * (1 - step / (STEPS + 1))
+        for p, g, m, s in zip(network.parameters(), found, means, squares):
+            m += 0.1 * (g - m)
+            s += 0.001 * (g * g - s)
+            p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.999**step)) + 1e-8)
     return network
 
 
