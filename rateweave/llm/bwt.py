@@ -68,10 +68,10 @@ def shared_prefixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarr
     size = len(text)
     before = text[order - 1]
     by_character = np.argsort(before, kind="stable")
-    to_extended = np.empty(size, np.int64)
-    to_extended[by_character] = np.arange(size)
+    to_extended = np.empty(size, np.int32)
+    to_extended[by_character] = np.arange(size, dtype=np.int32)
     same = before[by_character[1:]] == before[by_character[:-1]]
-    previous, following = np.full(size, -1), np.full(size, size)
+    previous, following = np.full(size, -1, np.int32), np.full(size, size, np.int32)
     previous[by_character[1:][same]] = by_character[:-1][same]
     following[by_character[:-1][same]] = by_character[1:][same]
 

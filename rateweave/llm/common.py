@@ -60,3 +60,48 @@ def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and all other characters as they are."""
     ascii_only = F.octet_length(text) == F.length(text)
     return F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
+def _slot(value: Column, longs: int) -> Column:
+    return F.shiftrightunsigned(value, 6).bitwiseAND(F.lit(longs - 1)).cast("int")
+
+
+def _bit(value: Column) -> Column:
+    place = value.bitwiseAND(F.lit(63)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+
+def bit_table(hashes: DataFrame, longs: int) -> DataFrame:
+    """One row with ``table``: an array of ``longs`` numbers with a bit for each ``hash``.
+
+    The table has a fixed size (a power of two).  With more hashes than bits
+    it only lets more values pass, it never misses one.
+    """
+    slots = hashes.groupBy(_slot(F.col("hash"), longs).alias("slot")).agg(
+        F.bit_or(_bit(F.col("hash"))).alias("bits")
+    )
+    every = hashes.sparkSession.range(longs).select(F.col("id").cast("int").alias("slot"))
+    row = F.struct("slot", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    return every.join(slots, "slot", "left").agg(
+        F.transform(F.sort_array(F.collect_list(row)), lambda r: r["bits"]).alias("table")
+    )
+
+
+def has_bit(table: Column, longs: int, value: Column) -> Column:
+    """Whether the table may hold ``value``."""
+    return F.get(table, _slot(value, longs)).bitwiseAND(_bit(value)) != 0
+
+
+# Two megabytes, which tell some ten million keys apart.
+KEY_TABLE_LONGS = 1 << 18
+
+
+def split_by_key(docs: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """``docs`` that may have their ``key`` in ``keys``, and the others.
+
+    When few documents have a partner, only the first part needs to be
+    shuffled for a join; the texts of the second stay where they are.
+    """
+    table = bit_table(keys.select(F.xxhash64(key).alias("hash")), KEY_TABLE_LONGS)
+    maybe = has_bit(table.scalar(), KEY_TABLE_LONGS, F.xxhash64(key))
+    return docs.where(maybe), docs.where(~maybe)

@@ -13,7 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateweave.llm.common import ascii_lower, document_key, let, materialize
+from rateweave.llm.common import (
+    ascii_lower,
+    bit_table,
+    document_key,
+    has_bit,
+    let,
+    materialize,
+    split_by_key,
+)
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -75,7 +83,7 @@ def _fingerprints(words: Column, length: int, span: int, reach: int, table: Colu
 
     def chosen(grams: Column, at: Column) -> Column:
         smallest = _is_smallest(grams, at, span) if span > 1 else F.lit(True)
-        return smallest if table is None else _has_bit(table, F.element_at(grams, at)) & smallest
+        return smallest if table is None else has_bit(table, TABLE_LONGS, F.element_at(grams, at)) & smallest
 
     return let(
         _grams(words, length),
@@ -88,30 +96,6 @@ def _fingerprints(words: Column, length: int, span: int, reach: int, table: Colu
     )
 
 
-def _slot(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 6).bitwiseAND(F.lit(TABLE_LONGS - 1)).cast("int")
-
-
-def _bit(value: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(F.lit(63)).cast("int"))
-
-
-def _has_bit(table: Column, value: Column) -> Column:
-    return F.element_at(table, _slot(value) + 1).bitwiseAND(_bit(value)) != 0
-
-
-def _bit_table(hashes: DataFrame) -> DataFrame:
-    """One row holding ``table``: an array of TABLE_LONGS longs, a bit for each hash."""
-    slots = hashes.groupBy(_slot(F.col("hash")).alias("slot")).agg(
-        F.bit_or(_bit(F.col("hash"))).alias("bits")
-    )
-    every = hashes.sparkSession.range(TABLE_LONGS).select(F.col("id").cast("int").alias("slot"))
-    row = F.struct("slot", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
-    return every.join(slots, "slot", "left").agg(
-        F.transform(F.array_sort(F.collect_list(row)), lambda r: r["bits"]).alias("table")
-    )
-
-
 def _agreeing(a: Column, b: Column) -> Column:
     """How many leading elements two arrays share."""
     differs = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), False)
@@ -163,7 +147,7 @@ def find_leaks(
         docs.select(
             document_key(doc_id, text).alias("key"), normalized_words(F.col(text)).alias("words")
         )
-        .withColumn("table", _bit_table(prints).scalar())
+        .withColumn("table", bit_table(prints, TABLE_LONGS).scalar())
         .select(
             "key",
             F.size("words").cast("long").alias("n_words"),
@@ -210,6 +194,7 @@ def remove_leaks(
 ) -> DataFrame:
     """``docs`` without the documents that hold a benchmark passage."""
     found = find_leaks(docs, benchmark, doc_id, item_id, text, window)
-    leaking = found.where(F.size("spans") > 0).select(F.col("key").alias("__document_key"))
-    keyed = docs.withColumn("__document_key", document_key(doc_id, text))
-    return keyed.join(leaking, "__document_key", "left_anti").drop("__document_key")
+    key = "__document_key"
+    leaking = materialize(found.where(F.size("spans") > 0).select(F.col("key").alias(key)).distinct())
+    maybe, clean = split_by_key(docs.withColumn(key, document_key(doc_id, text)), leaking, key)
+    return clean.unionByName(maybe.join(leaking, key, "left_anti")).drop(key)

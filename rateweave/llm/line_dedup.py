@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateweave.llm.common import WHITE_SPACE, document_key, let, write_and_read
+from rateweave.llm.common import WHITE_SPACE, document_key, let, split_by_key, write_and_read
 
 # Words are counted in so many groups by their hash, to order them by rarity.
 # Groups only order words, they never join different ones.
-GROUP_BITS = 16
+GROUP_BITS = 20
 
 
 def _group(word_hash: Column) -> Column:
@@ -25,32 +25,30 @@ def _group(word_hash: Column) -> Column:
 
 
 def rarity_ranks(docs: DataFrame, text: str) -> DataFrame:
-    """One row with ``ranks``: the rank by frequency of each group of words."""
+    """One row with ``ranks``: what turns each group's hashes into ranked numbers.
+
+    Word hashes start with their group.  Combined bit by bit with the group's
+    entry, they start with its rank by frequency instead, as a signed number.
+    """
     words = docs.select(F.explode(F.split(text, WHITE_SPACE)).alias("word"))
     counts = words.groupBy(_group(F.xxhash64("word")).alias("group")).agg(F.count("*").alias("n"))
     groups = docs.sparkSession.range(1 << GROUP_BITS).select(F.col("id").cast("int").alias("group"))
     row = F.struct(F.coalesce("n", F.lit(0)).alias("n"), F.col("group"))
     ordered = groups.join(counts, "group", "left").agg(F.sort_array(F.collect_list(row)).alias("rows"))
     ranked = ordered.select(F.posexplode("rows").alias("rank", "row"))
-    by_group = F.sort_array(F.collect_list(F.struct("row.group", "rank")))
-    return ranked.agg(F.transform(by_group, lambda r: r["rank"]).alias("ranks"))
+    signed = F.col("rank").cast("long") - (1 << (GROUP_BITS - 1))
+    change = F.shiftleft(signed.bitwiseXOR(F.col("row.group").cast("long")), 64 - GROUP_BITS)
+    by_group = F.sort_array(F.collect_list(F.struct("row.group", change.alias("change"))))
+    return ranked.agg(F.transform(by_group, lambda r: r["change"]).alias("ranks"))
 
 
 def word_set(line: Column, ranks: Column) -> Column:
-    """A line's different words as numbers, the rarest first.
-
-    A number holds the rank of the word's group above the rest of its hash,
-    so different words keep different numbers.
-    """
-    low = (1 << (64 - GROUP_BITS)) - 1
-
-    def number(h: Column) -> Column:
-        rank = F.element_at(ranks, _group(h) + 1).cast("long") - (1 << (GROUP_BITS - 1))
-        return F.shiftleft(rank, 64 - GROUP_BITS).bitwiseOR(h.bitwiseAND(F.lit(low)))
-
+    """A line's different words as numbers, the rarest first."""
     words = F.array_remove(F.split(line, WHITE_SPACE), "")
-    hashes = F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
-    return F.sort_array(F.transform(hashes, number))
+    numbers = F.transform(
+        F.transform(words, lambda w: F.xxhash64(w)), lambda h: h.bitwiseXOR(F.get(ranks, _group(h)))
+    )
+    return F.sort_array(F.array_distinct(numbers))
 
 
 def _needed(a: Column, b: Column, similarity: float) -> Column:
@@ -63,43 +61,66 @@ def _prefix(size: Column, similarity: float) -> Column:
     return size - F.ceil(size * similarity - 1e-9).cast("int") + 1
 
 
+def _pack(size: Column, place: Column, end: Column) -> Column:
+    """Three small numbers in one long, which halves the rows to shuffle.
+
+    A line can have 8 million different words.
+    """
+    return F.shiftleft(size.cast("long"), 40) + F.shiftleft(place.cast("long"), GROUP_BITS) + end
+
+
+def _unpack(about: Column) -> list[Column]:
+    place = F.shiftright(about, GROUP_BITS).bitwiseAND(F.lit((1 << (40 - GROUP_BITS)) - 1))
+    return [
+        F.shiftright(about, 40).cast("int").alias("size"),
+        place.cast("int").alias("place"),
+        about.bitwiseAND(F.lit((1 << GROUP_BITS) - 1)).cast("int").alias("end"),
+    ]
+
+
 def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different word sets that may be similar, each once.
 
     ``lines`` has set (a hash), size and prefix (its first words).  Passing
     the filters is necessary, not sufficient.
     """
-    last = F.shiftright(F.element_at("prefix", -1), 64 - GROUP_BITS).cast("int")
-    about = ["set", "size", "last"]
+    end = F.shiftright(F.element_at("prefix", -1), 64 - GROUP_BITS) + (1 << (GROUP_BITS - 1))
     met = (
-        lines.select("set", "size", last.alias("last"), F.posexplode("prefix").alias("place", "word"))
+        lines.select("set", "size", end.alias("end"), F.posexplode("prefix").alias("place", "word"))
+        .select("word", "set", _pack(F.col("size"), F.col("place"), F.col("end")).alias("about"))
         .repartition("word")
-        .groupBy("word", "place", *about)
-        .agg(F.lit(1).alias("one"))
-        .drop("one")
+        .distinct()
+        .select("word", "set", *_unpack(F.col("about")))
     )
     a, b = met.alias("a"), met.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
-    rest = F.least(size_a - F.col("a.place"), size_b - F.col("b.place"))
     smaller_second = (size_b < size_a) | ((size_b == size_a) & (F.col("b.set") < F.col("a.set")))
-    counted = (
-        a.join(b, F.col("a.word") == F.col("b.word"))
-        .where(smaller_second & (size_b >= similarity * size_a - 1e-9))
-        .groupBy(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in about])
-        .agg(F.count("*").alias("common"), F.max(rest).alias("from_first"))
-    )
-    needed = _needed(F.col("a_size"), F.col("b_size"), similarity)
-    # All common words up to the earlier end of the two prefixes are counted.
-    # Any others lie behind the prefix that ends first.
-    behind_a = F.col("a_size") - _prefix(F.col("a_size"), similarity)
-    behind_b = F.col("b_size") - _prefix(F.col("b_size"), similarity)
+    place_a, place_b = F.col("a.place"), F.col("b.place")
+    needed = _needed(size_a, size_b, similarity)
+    # This common word and all that can follow it.
+    reach = F.least(size_a - place_a, size_b - place_b)
+    # All common words up to where the first prefix ends meet here; the
+    # others lie behind that prefix.
+    behind_a, behind_b = size_a - _prefix(size_a, similarity), size_b - _prefix(size_b, similarity)
     behind = (
-        F.when(F.col("a_last") < F.col("b_last"), behind_a)
-        .when(F.col("a_last") > F.col("b_last"), behind_b)
+        F.when(F.col("a.end") < F.col("b.end"), behind_a)
+        .when(F.col("a.end") > F.col("b.end"), behind_b)
         .otherwise(F.greatest(behind_a, behind_b))
     )
-    possible = (F.col("common") + behind >= needed) & (F.col("from_first") >= needed)
-    return counted.where(possible).select(F.col("a_set").alias("a"), F.col("b_set").alias("b"))
+    return (
+        a.join(b, F.col("a.word") == F.col("b.word"))
+        .where(smaller_second & (size_b >= similarity * size_a - 1e-9))
+        .where(F.least(place_a, place_b) + reach >= needed)
+        .groupBy(
+            F.col("a.set").alias("a"),
+            F.col("b.set").alias("b"),
+            needed.alias("needed"),
+            (needed - behind).alias("meetings"),
+        )
+        .agg(F.count("*").alias("n"), F.max(reach).alias("reach"))
+        .where("n >= meetings and reach >= needed")
+        .select("a", "b")
+    )
 
 
 def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
@@ -129,11 +150,14 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
 
     # The words of the sets in question, from one line each.
     asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set")
-    wanted = asked.groupBy("first.key").agg(
-        F.collect_list(F.struct("set", "first.number")).alias("wanted")
+    wanted = write_and_read(
+        asked.groupBy("first.key").agg(F.collect_list(F.struct("set", "first.number")).alias("wanted")),
+        "wanted",
     )
     words = write_and_read(
-        docs.dropDuplicates(["key"]).join(wanted, "key")
+        split_by_key(docs, wanted, "key")[0]
+        .dropDuplicates(["key"])
+        .join(wanted, "key")
         .select(
             F.explode(
                 let(
@@ -158,12 +182,13 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     repeats = (
         pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(later.alias("set")).distinct()
     ).withColumn("repeats", F.lit(True))
-    return (
+    return write_and_read(
         lines.select("key", "number", "set")
         .join(sets.join(repeats, "set", "left"), "set")
         .where(F.col("repeats") | (F.struct("key", "number") != F.col("first")))
         .groupBy("key")
-        .agg(F.collect_set("number").alias("numbers"))
+        .agg(F.collect_set("number").alias("numbers")),
+        "repeated",
     )
 
 
@@ -191,8 +216,10 @@ def remove_repeated_lines(
         return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
 
     lines = F.coalesce(F.size(F.split(text, "\n")), F.lit(0))
+    maybe, unchanged = split_by_key(keyed, repeated, key)
     return (
-        keyed.join(repeated, key, "left")
+        maybe.join(repeated, key, "left")
+        .unionByName(unchanged.withColumn(numbers, F.lit(None).cast("array<int>")))
         .withColumns(
             {
                 "n_lines": F.when(F.col(text).isNull(), 0).otherwise(lines).cast("long"),

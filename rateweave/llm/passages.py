@@ -26,11 +26,15 @@ from rateweave.llm.common import document_key, materialize, write_and_read
 
 GRAM_BYTES = 64
 
-# Text that is hashed at once, and text that one transform covers.  More
-# stretches with one anchor than fit a transform are dealt to several.
+# Text that is hashed at once, and text that is gathered for one transform.
 HASHED_BYTES = 1 << 20
 BLOCK_BYTES = 1 << 20
 
+# The stretches of one anchor stay together up to this size; a transform takes
+# some 80 bytes of memory for each of text.  Larger groups are dealt to several
+# transforms, whose different strings are then compared by hash.
+GROUP_BYTES = 1 << 22
+
 _CODES = np.random.default_rng(64).integers(0, 1 << 63, 256, np.uint64)
 
 
@@ -177,7 +181,7 @@ def repeated_runs(docs: DataFrame, min_bytes: int) -> DataFrame:
     )
     shared = write_and_read(contents.withColumnRenamed("n", "copies").join(anchors, "anchor"), "shared")
 
-    deals = F.ceil(F.col("size") / BLOCK_BYTES)
+    deals = F.ceil(F.col("size") / GROUP_BYTES)
     chosen = shared.where("different > 1 or loops > 0").select(
         "anchor",
         "content",

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateweave.llm.common import document_key, materialize
+from rateweave.llm.common import document_key, materialize, split_by_key
 from rateweave.llm.components import connected_components
 
 # Blocks that must agree in a cell.  More of them make cells smaller and
@@ -224,15 +224,13 @@ def keep_one_per_group(
     The document with the smallest id stays (a null id counts as smallest).
     Of rows that agree in id and text only one stays.
     """
+    key = "__document_key"
     groups = near_duplicate_groups(docs, document_key(doc_id, text), text, shingle_words, max_bits)
-    chosen = materialize(
-        groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("n"))
+    counted = groups.groupBy("doc_id", "component_id").agg(F.count("*").alias("n"))
+    dropped = F.col("doc_id") != F.col("component_id")
+    affected = materialize(
+        counted.where(dropped | (F.col("n") > 1)).select(F.col("doc_id").alias(key), dropped.alias("dropped"))
     )
-    key = "__document_key"
-
-    def rows(picked: DataFrame) -> DataFrame:
-        keyed = docs.withColumn(key, document_key(doc_id, text))
-        return keyed.join(picked.select(F.col("doc_id").alias(key)), key, "left_semi")
-
-    once, repeated = rows(chosen.where("n = 1")), rows(chosen.where("n > 1"))
-    return once.unionByName(repeated.dropDuplicates([key])).drop(key)
+    maybe, unique = split_by_key(docs.withColumn(key, document_key(doc_id, text)), affected, key)
+    kept = maybe.join(affected.where("dropped"), key, "left_anti").dropDuplicates([key])
+    return unique.unionByName(kept).drop(key)
