@@ -66,7 +66,8 @@ def _slot(value: Column, longs: int) -> Column:
     return F.shiftrightunsigned(value, 6).bitwiseAND(F.lit(longs - 1)).cast("int")
 
 
-def _bit(value: Column) -> Column:
+def bit_of(value: Column) -> Column:
+    """A long with the one bit that the last six bits of ``value`` name."""
     place = value.bitwiseAND(F.lit(63)).cast("int")
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
@@ -78,7 +79,7 @@ def bit_table(hashes: DataFrame, longs: int) -> DataFrame:
     it only lets more values pass, it never misses one.
     """
     slots = hashes.groupBy(_slot(F.col("hash"), longs).alias("slot")).agg(
-        F.bit_or(_bit(F.col("hash"))).alias("bits")
+        F.bit_or(bit_of(F.col("hash"))).alias("bits")
     )
     every = hashes.sparkSession.range(longs).select(F.col("id").cast("int").alias("slot"))
     row = F.struct("slot", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
@@ -87,9 +88,9 @@ def bit_table(hashes: DataFrame, longs: int) -> DataFrame:
     )
 
 
-def has_bit(table: Column, longs: int, value: Column) -> Column:
+def hasbit_of(table: Column, longs: int, value: Column) -> Column:
     """Whether the table may hold ``value``."""
-    return F.get(table, _slot(value, longs)).bitwiseAND(_bit(value)) != 0
+    return F.get(table, _slot(value, longs)).bitwiseAND(bit_of(value)) != 0
 
 
 # Two megabytes, which tell some ten million keys apart.
@@ -103,5 +104,5 @@ def split_by_key(docs: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame,
     shuffled for a join; the texts of the second stay where they are.
     """
     table = bit_table(keys.select(F.xxhash64(key).alias("hash")), KEY_TABLE_LONGS)
-    maybe = has_bit(table.scalar(), KEY_TABLE_LONGS, F.xxhash64(key))
+    maybe = hasbit_of(table.scalar(), KEY_TABLE_LONGS, F.xxhash64(key))
     return docs.where(maybe), docs.where(~maybe)

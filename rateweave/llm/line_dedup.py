@@ -13,7 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateweave.llm.common import WHITE_SPACE, document_key, let, split_by_key, write_and_read
+from rateweave.llm.common import (
+    WHITE_SPACE,
+    bit_of,
+    document_key,
+    let,
+    split_by_key,
+    write_and_read,
+)
 
 # Words are counted in so many groups by their hash, to order them by rarity.
 # Groups only order words, they never join different ones.
@@ -51,6 +58,21 @@ def word_set(line: Column, ranks: Column) -> Column:
     return F.sort_array(F.array_distinct(numbers))
 
 
+def sketch(words: Column) -> Column:
+    """Two longs with a bit for each word of a set, for even and for odd numbers."""
+
+    def bits(odd: int) -> Column:
+        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1)) == odd)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, w: all_bits.bitwiseOR(bit_of(w)))
+
+    return F.struct(bits(0).alias("even"), bits(1).alias("odd"))
+
+
+def _missing(a: Column, b: Column) -> Column:
+    """At least so many words of set ``a`` are not in ``b``, by their sketches."""
+    return sum(F.bit_count(a[half].bitwiseAND(F.bitwise_not(b[half]))) for half in ("even", "odd"))
+
+
 def _needed(a: Column, b: Column, similarity: float) -> Column:
     """Common words that sets of the given sizes need to be similar."""
     return F.ceil((a + b) * (similarity / (1 + similarity)) - 1e-9)
@@ -81,16 +103,18 @@ def _unpack(about: Column) -> list[Column]:
 def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different word sets that may be similar, each once.
 
-    ``lines`` has set (a hash), size and prefix (its first words).  Passing
+    ``lines`` has set (a hash), size, sketch and prefix (its first words).  Passing
     the filters is necessary, not sufficient.
     """
     end = F.shiftright(F.element_at("prefix", -1), 64 - GROUP_BITS) + (1 << (GROUP_BITS - 1))
     met = (
-        lines.select("set", "size", end.alias("end"), F.posexplode("prefix").alias("place", "word"))
-        .select("word", "set", _pack(F.col("size"), F.col("place"), F.col("end")).alias("about"))
+        lines.select(
+            "set", "size", "sketch", end.alias("end"), F.posexplode("prefix").alias("place", "word")
+        )
+        .select("word", "set", "sketch.*", _pack(F.col("size"), F.col("place"), F.col("end")).alias("about"))
         .repartition("word")
         .distinct()
-        .select("word", "set", *_unpack(F.col("about")))
+        .select("word", "set", F.struct("even", "odd").alias("sketch"), *_unpack(F.col("about")))
     )
     a, b = met.alias("a"), met.alias("b")
     size_a, size_b = F.col("a.size"), F.col("b.size")
@@ -111,6 +135,8 @@ def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
         a.join(b, F.col("a.word") == F.col("b.word"))
         .where(smaller_second & (size_b >= similarity * size_a - 1e-9))
         .where(F.least(place_a, place_b) + reach >= needed)
+        .where(_missing(F.col("a.sketch"), F.col("b.sketch")) <= size_a - needed)
+        .where(_missing(F.col("b.sketch"), F.col("a.sketch")) <= size_b - needed)
         .groupBy(
             F.col("a.set").alias("a"),
             F.col("b.set").alias("b"),
@@ -140,6 +166,7 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
             "number",
             F.xxhash64("words").alias("set"),
             size.alias("size"),
+            sketch(F.col("words")).alias("sketch"),
             F.slice("words", 1, _prefix(size, similarity)).alias("prefix"),
         ),
         "lines",
