@@ -27,6 +27,10 @@ MAX_ITER = 10
 REG_PARAM = 0.2
 SEED = 42
 
+# Blocks that users and businesses are dealt to.  A larger cluster can use
+# more, but another number gives slightly different factors.
+NUM_BLOCKS = 32
+
 
 @dataclass
 class FactorModel:
@@ -42,20 +46,18 @@ def fit_als(
     max_iter: int = MAX_ITER,
     reg_param: float = REG_PARAM,
     seed: int = SEED,
-    num_blocks: int | None = None,
+    num_blocks: int = NUM_BLOCKS,
     materialize_input: bool = True,
 ) -> FactorModel:
     """Fit ALS on every rating (``user_id``, ``business_id``, ``stars``).
 
-    Ids are numbered densely first, because ALS needs integer ids.  Block
-    counts default to the shuffle partition count so the solver's work
-    grows with the cluster; intermediate factors are checkpointed to the
+    Ids are numbered densely first, because ALS needs integer ids.  The
+    learned factors depend on ``num_blocks``, so it is not taken from the
+    session's settings; intermediate factors are checkpointed to the
     shared checkpoint folder to keep lineage short across iterations.
     """
     spark = ratings.sparkSession
     checkpoint_root(spark)
-    if num_blocks is None:
-        num_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Both id indexes and the encoded ratings read the ratings: compute them once.
     ratings = ratings.select("user_id", "business_id", "stars")
     if materialize_input:

@@ -20,7 +20,6 @@ from rateweave.operators.ratings import item_means, matrix_cells, user_means
 from rateweave.operators.requests import DEFAULT_RATING, attach_means
 from rateweave.operators.similarity import (
     DEFAULT_BLOCK_SIZE,
-    DEFAULT_BROADCAST_CELLS,
     DEFAULT_K,
     FORWARD,
     materialize,
@@ -117,7 +116,6 @@ def predict_neighbors(
     default: float = DEFAULT_RATING,
     block_size: int = DEFAULT_BLOCK_SIZE,
     keep: list[str] | None = None,
-    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
 ) -> DataFrame:
     """Neighborhood predictions for every request row, end to end.
 
@@ -129,7 +127,7 @@ def predict_neighbors(
     cells = materialize(matrix_cells(ratings))
     # Only requested entities need neighbor lists.
     requested = requests.select(axis.entity)
-    topk = neighbors(cells, axis, direction, k, block_size, broadcast_cells, requested)
+    topk = neighbors(cells, axis, direction, k, block_size, requested)
     own_means = umeans if axis == USER_AXIS else imeans
     adjustments = neighbor_adjustments(requests, topk, cells, own_means, axis)
     return assemble_predictions(requests, adjustments, umeans, imeans, axis, default, keep)

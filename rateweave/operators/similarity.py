@@ -39,10 +39,6 @@ DEFAULT_BLOCK_SIZE = 256
 # Neighbors kept per entity.
 DEFAULT_K = 5
 
-# Largest number of matrix cells broadcast to every task by the similarity
-# join (about 50 bytes a cell with its business id); beyond it the blocked
-# shuffle join runs instead.
-DEFAULT_BROADCAST_CELLS = 1_000_000
 
 FORWARD = "forward"
 SYMMETRIC = "symmetric"
@@ -235,27 +231,19 @@ def coded_similarity(
     cells: DataFrame,
     axis: Axis,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
     num_partitions: int | None = None,
     sources: DataFrame | None = None,
 ) -> CodedGraph:
-    """The Pearson similarity graph of one axis, by one of two exact plans.
+    """The Pearson similarity graph of one axis.
 
     With ``sources`` (a one-column DataFrame of entity ids), only the edges
     whose smaller end is a source are formed: exactly the edges a forward
     neighbor list of a source can use, with the same weights, and a subset
     of the full pair work.
 
-    The plan is chosen by the number of matrix cells (pass materialized
-    cells: the count reads them once more):
-
-    - at most ``broadcast_cells``: the cells are broadcast and joined to the
-      cells partitioned by entity, so all pairs of one entity a form in the
-      task holding a.  Their sums aggregate fully in that task, and the
-      grouping by (a, b) needs no further shuffle, so ids stay strings.
-    - more: ids are replaced by dense int codes, pairs come from the blocked
-      self-join (``block_pairs``), and partial sums are shuffled by one
-      packed long per pair; only surviving edges are decoded.
+    Ids are replaced by dense int codes, pairs come from the blocked
+    self-join (``block_pairs``), and partial sums are shuffled by one packed
+    long per pair; only surviving edges are decoded.
     """
     spark = cells.sparkSession
     base = cells.select(F.col(axis.entity).alias("m"), axis.via, "stars")
@@ -264,49 +252,33 @@ def coded_similarity(
         wanted = sources.select(F.col(sources.columns[0]).alias("m")).where(
             F.col("m").isNotNull()
         ).distinct()
-    if cells.count() <= broadcast_cells:
-        parts = pair_partitions(spark, num_partitions)
-        other = F.broadcast(
-            base.select(F.col("m").alias("m_b"), axis.via, F.col("stars").alias("stars_b"))
-        )
-        left = base if wanted is None else base.join(wanted, "m", "left_semi")
-        pairs = (
-            left.select(F.col("m").alias("m_a"), axis.via, F.col("stars").alias("stars_a"))
-            .repartition(parts, "m_a")
-            .join(other, axis.via)
-            .where(F.col("m_a") < F.col("m_b"))
-        )
-        sums = _sums(pairs, ["m_a", "m_b"], "stars_a", "stars_b")
-        ends = [F.col("m_a").alias("a"), F.col("m_b").alias("b")]
-        codes = None
+    codes = dense_index(cells, axis.entity)
+    coded = cells.join(codes, axis.entity).select(
+        F.col("idx").alias("m"), axis.via, "stars"
+    )
+    if wanted is None:
+        pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
     else:
-        codes = dense_index(cells, axis.entity)
-        coded = cells.join(codes, axis.entity).select(
-            F.col("idx").alias("m"), axis.via, "stars"
-        )
-        if wanted is None:
-            pairs = block_pairs(coded, "m", axis.via, block_size, num_partitions)
-        else:
-            wanted_codes = wanted.join(
-                codes.select(F.col(axis.entity).alias("m"), F.col("idx").alias("code")), "m"
-            ).select(F.col("code").alias("m"))
-            left = coded.join(wanted_codes, "m", "left_semi")
-            pairs = (
-                cross_block_pairs(left, coded, "m", axis.via, block_size, num_partitions)
-                .where(F.col("m_l") < F.col("m_r"))
-                .select(
-                    F.col("m_l").alias("m_a"),
-                    F.col("m_r").alias("m_b"),
-                    F.col("s_l").alias("stars_a"),
-                    F.col("s_r").alias("stars_b"),
-                )
+        wanted_codes = wanted.join(
+            codes.select(F.col(axis.entity).alias("m"), F.col("idx").alias("code")), "m"
+        ).select(F.col("code").alias("m"))
+        left = coded.join(wanted_codes, "m", "left_semi")
+        pairs = (
+            cross_block_pairs(left, coded, "m", axis.via, block_size, num_partitions)
+            .where(F.col("m_l") < F.col("m_r"))
+            .select(
+                F.col("m_l").alias("m_a"),
+                F.col("m_r").alias("m_b"),
+                F.col("s_l").alias("stars_a"),
+                F.col("s_r").alias("stars_b"),
             )
-        key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
-        sums = _sums(pairs.withColumn("pair", key), ["pair"], "stars_a", "stars_b")
-        ends = [
-            F.shiftright("pair", 32).cast("int").alias("a"),
-            F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b"),
-        ]
+        )
+    key = F.shiftleft(F.col("m_a").cast("long"), 32) + F.col("m_b").cast("long")
+    sums = _sums(pairs.withColumn("pair", key), ["pair"], "stars_a", "stars_b")
+    ends = [
+        F.shiftright("pair", 32).cast("int").alias("a"),
+        F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("b"),
+    ]
     w = pearson_weight(
         F.col("n_corated"), F.col("sx"), F.col("sy"), F.col("sxy"),
         F.col("sxx"), F.col("syy"),
@@ -321,7 +293,6 @@ def similarity(
     cells: DataFrame,
     axis: Axis,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
 ) -> DataFrame:
     """Pearson similarity graph over co-rated cells.
 
@@ -329,7 +300,7 @@ def similarity(
     pair a < b with a non-zero numerator: ``<entity>_a``, ``<entity>_b``,
     ``n_corated`` and ``weight`` in [-1, 1].
     """
-    graph = coded_similarity(cells, axis, block_size, broadcast_cells)
+    graph = coded_similarity(cells, axis, block_size)
     out = graph.decode(graph.edges, "a", axis.a)
     return graph.decode(out, "b", axis.b)
 
@@ -414,7 +385,6 @@ def neighbors(
     direction: str = FORWARD,
     k: int = DEFAULT_K,
     block_size: int = DEFAULT_BLOCK_SIZE,
-    broadcast_cells: int = DEFAULT_BROADCAST_CELLS,
     sources: DataFrame | None = None,
 ) -> DataFrame:
     """Similarity graph, oriented and cut to the top k per entity.
@@ -424,7 +394,7 @@ def neighbors(
     """
     if direction != FORWARD:
         sources = None
-    graph = coded_similarity(cells, axis, block_size, broadcast_cells, sources=sources)
+    graph = coded_similarity(cells, axis, block_size, sources=sources)
     return graph_neighbors(graph, direction, k)
 
 

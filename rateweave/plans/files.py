@@ -49,6 +49,11 @@ def read_prediction_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return ln.read_prediction_lines(_predictions(spark, base_dir))
 
 
+def quarantine_prediction_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Damaged lines of files that stopped or hand-edited runs left, with the reason."""
+    return ln.quarantine_prediction_lines(read_table(spark, base_dir, "stopped_run_lines"))
+
+
 def latest_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """One prediction per pair: the last one written (file, then line)."""
     rows = ln.read_prediction_lines(_predictions(spark, base_dir))

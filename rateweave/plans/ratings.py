@@ -84,12 +84,12 @@ def catalog_duplicate_businesses(spark: SparkSession, base_dir: str) -> DataFram
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users, businesses and rated pairs."""
-    return profiling.approx_distinct_counts(load_ratings(spark, base_dir))
+    return profiling.approx_distinct_counts(load_reviews(spark, base_dir).where(rv.is_rating()))
 
 
 def approx_raters_per_business(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct raters of every business."""
-    return profiling.approx_raters_per_business(load_ratings(spark, base_dir))
+    return profiling.approx_raters_per_business(load_reviews(spark, base_dir).where(rv.is_rating()))
 
 
 # Reference SQL stating the results of the queries above.

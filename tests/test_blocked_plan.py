@@ -29,7 +29,7 @@ from tests.conftest import duck_rows, same_rows
 def test_blocked_similarity_matches_sql(spark, data_dir, folder, axis, sql):
     base = os.path.join(data_dir, folder)
     cells = matrix_cells(load_rating_log(spark, base))
-    got = similarity(cells, axis, block_size=4, broadcast_cells=0).collect()
+    got = similarity(cells, axis, block_size=4).collect()
     assert same_rows(got, duck_rows(base, sql))
 
 
@@ -58,14 +58,12 @@ def test_blocked_predictions_match_sql(spark, data_dir, axis, direction, sql):
         axis,
         direction,
         block_size=8,
-        broadcast_cells=0,
         keep=["user_id", "business_id"],
     ).select("user_id", "business_id", "prediction")
     assert same_rows(got.collect(), duck_rows(base, sql))
 
 
-@pytest.mark.parametrize("broadcast_cells", [10**9, 0], ids=["broadcast", "blocked"])
-def test_forward_lists_limited_to_sources_are_exact(spark, data_dir, broadcast_cells):
+def test_forward_lists_limited_to_sources_are_exact(spark, data_dir):
     from rateweave.operators.similarity import neighbors as top
 
     base = os.path.join(data_dir, "odd")
@@ -75,11 +73,11 @@ def test_forward_lists_limited_to_sources_are_exact(spark, data_dir, broadcast_c
     kept = {r.user_id for r in sources.collect()}
     full = [
         tuple(r)
-        for r in top(cells, USER_AXIS, "forward", broadcast_cells=broadcast_cells, block_size=6).collect()
+        for r in top(cells, USER_AXIS, "forward", block_size=6).collect()
         if r.user_id in kept
     ]
     limited = top(
-        cells, USER_AXIS, "forward", broadcast_cells=broadcast_cells, block_size=6, sources=sources
+        cells, USER_AXIS, "forward", block_size=6, sources=sources
     ).collect()
     assert full
     assert sorted(full) == sorted(tuple(r) for r in limited)

@@ -136,11 +136,11 @@ def test_join_plan_and_block_size_do_not_change_the_graph(golden):
     for axis in (USER_AXIS, ITEM_AXIS):
         broadcast = sorted(tuple(r) for r in similarity(cells, axis).collect())
         whole = sorted(
-            tuple(r) for r in similarity(cells, axis, broadcast_cells=0).collect()
+            tuple(r) for r in similarity(cells, axis).collect()
         )
         split = sorted(
             tuple(r)
-            for r in similarity(cells, axis, block_size=2, broadcast_cells=0).collect()
+            for r in similarity(cells, axis, block_size=2).collect()
         )
         assert broadcast == whole == split
 
@@ -148,7 +148,7 @@ def test_join_plan_and_block_size_do_not_change_the_graph(golden):
 def test_blocked_plan_predictions(golden):
     ratings, requests = golden
     out = predict_neighbors(
-        ratings, requests, USER_AXIS, "symmetric", 5, block_size=3, broadcast_cells=0
+        ratings, requests, USER_AXIS, "symmetric", 5, block_size=3
     ).collect()
     got = sorted((r.user_id, r.business_id, r.prediction) for r in out)
     want = sorted((row[0], row[1], row[4]) for row in EXPECTED)

@@ -207,3 +207,21 @@ def test_job_publishes_both_outputs_or_neither(spark):
         run_job(spark, train, req, 2, out)
     assert not os.path.exists(out)
     assert not [n for n in os.listdir(folder) if "staging" in n]
+
+
+def test_damaged_prediction_lines_are_listed_with_reason(spark):
+    from rateweave.sources.lines import quarantine_prediction_lines
+
+    # Made-up lines, damaged on purpose.
+    values = ["user_id, business_id, prediction", "u,b,3.5", "u,b", " ", "u,b,nan", 'u,b,"3.5"', "u,b, 4 ,", "u;b;3"]
+    lines = spark.createDataFrame([("f", i, v) for i, v in enumerate(values)], "file string, line_no long, value string")
+    got = {r.line_no: r.reason for r in quarantine_prediction_lines(lines).collect()}
+    assert got == {2: "too_few_fields", 3: "blank", 4: "bad_prediction", 5: "bad_prediction", 7: "too_few_fields"}
+
+
+def test_all_methods_are_rated_without_known_ratings(spark):
+    from rateweave.operators.evaluation import method_rmse_table
+
+    rows = spark.createDataFrame([("predict_user_cf", None, 3.0)], "method string, stars double, prediction double")
+    got = method_rmse_table(rows).collect()
+    assert len(got) == 5 and all((r.n, r.rmse) == (0, None) for r in got)
