@@ -6,6 +6,10 @@ put in one order, rare ones first.  Similar sets must then share a word among
 their first few, so lines only meet on those; the sizes of the sets and the
 places of the shared word rule out most meetings, and the full sets decide
 the rest.
+
+Lines of which there are many near copies would all meet each other.  So each
+line is first compared with the earliest line that shares one of its rarest
+words.  Only lines that this does not settle are looked up among all others.
 """
 
 from __future__ import annotations
@@ -14,9 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateweave.llm.common import (
+    KEY_TABLE_LONGS,
     WHITE_SPACE,
     bit_of,
+    bit_table,
     document_key,
+    has_bit,
     let,
     split_by_key,
     write_and_read,
@@ -26,6 +33,10 @@ from rateweave.llm.common import (
 # Groups only order words, they never join different ones.
 GROUP_BITS = 20
 
+# A line is compared with the earliest line of each of its so many rarest
+# words.  Two lines that differ in one word share one of two.
+LEADING_WORDS = 2
+
 
 def _group(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - GROUP_BITS).cast("int")
@@ -100,14 +111,46 @@ def _unpack(about: Column) -> list[Column]:
     ]
 
 
-def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different word sets that may be similar, each once.
+def _sketches_fit(a: Column, b: Column, size_a: Column, size_b: Column, similarity: float) -> Column:
+    """Whether two sets may be similar, by their sizes and sketches."""
+    needed = _needed(size_a, size_b, similarity)
+    return (
+        (F.least(size_a, size_b) >= similarity * F.greatest(size_a, size_b) - 1e-9)
+        & (_missing(a, b) <= size_a - needed)
+        & (_missing(b, a) <= size_b - needed)
+    )
+
 
-    ``lines`` has set (a hash), size, sketch and prefix (its first words).  Passing
-    the filters is necessary, not sufficient.
+def pairs_with_earliest(lines: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) in which b is the earliest set with one of the rarest words of a.
+
+    There are at most ``LEADING_WORDS`` pairs for each set.
     """
+    leading = lines.select(
+        "key", "number", "set", "size", "sketch", F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word")
+    )
+    earliest = (
+        leading.groupBy("word")
+        .agg(
+            F.min(F.struct("key", "number", "set", "size", "sketch")).alias("b"),
+            (F.min("set") < F.max("set")).alias("shared"),
+        )
+        .where("shared")
+        .select("word", "b.*")
+    )
+    a, b = leading.select("word", "set", "size", "sketch").alias("a"), earliest.alias("b")
+    fit = _sketches_fit(F.col("a.sketch"), F.col("b.sketch"), F.col("a.size"), F.col("b.size"), similarity)
+    return (
+        a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.set") != F.col("b.set")) & fit)
+        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
+        .distinct()
+    )
+
+
+def _looked_up(lines: DataFrame) -> DataFrame:
+    """One row for each set and word of its prefix, gathered by word."""
     end = F.shiftright(F.element_at("prefix", -1), 64 - GROUP_BITS) + (1 << (GROUP_BITS - 1))
-    met = (
+    return (
         lines.select(
             "set", "size", "sketch", end.alias("end"), F.posexplode("prefix").alias("place", "word")
         )
@@ -116,9 +159,16 @@ def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
         .distinct()
         .select("word", "set", F.struct("even", "odd").alias("sketch"), *_unpack(F.col("about")))
     )
-    a, b = met.alias("a"), met.alias("b")
+
+
+def similar_sets(lines: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different word sets that may be similar, each once.
+
+    Both lines tables have set (a hash), size, sketch and prefix (its first
+    words).  Pairs within ``settled`` are left out.  Passing the filters is
+    necessary, not sufficient.
+    """
     size_a, size_b = F.col("a.size"), F.col("b.size")
-    smaller_second = (size_b < size_a) | ((size_b == size_a) & (F.col("b.set") < F.col("a.set")))
     place_a, place_b = F.col("a.place"), F.col("b.place")
     needed = _needed(size_a, size_b, similarity)
     # This common word and all that can follow it.
@@ -131,24 +181,66 @@ def similar_sets(lines: DataFrame, similarity: float) -> DataFrame:
         .when(F.col("a.end") > F.col("b.end"), behind_b)
         .otherwise(F.greatest(behind_a, behind_b))
     )
-    return (
-        a.join(b, F.col("a.word") == F.col("b.word"))
-        .where(smaller_second & (size_b >= similarity * size_a - 1e-9))
-        .where(F.least(place_a, place_b) + reach >= needed)
-        .where(_missing(F.col("a.sketch"), F.col("b.sketch")) <= size_a - needed)
-        .where(_missing(F.col("b.sketch"), F.col("a.sketch")) <= size_b - needed)
-        .groupBy(
-            F.col("a.set").alias("a"),
-            F.col("b.set").alias("b"),
-            needed.alias("needed"),
-            (needed - behind).alias("meetings"),
+    fit = _sketches_fit(F.col("a.sketch"), F.col("b.sketch"), size_a, size_b, similarity)
+
+    def meetings(a: DataFrame, b: DataFrame, each_once: Column) -> DataFrame:
+        return (
+            a.alias("a")
+            .join(b.alias("b"), F.col("a.word") == F.col("b.word"))
+            .where(each_once & (F.least(place_a, place_b) + reach >= needed) & fit)
+            .select(
+                F.col("a.set").alias("a"),
+                F.col("b.set").alias("b"),
+                needed.alias("needed"),
+                (needed - behind).alias("meetings"),
+                reach.alias("reach"),
+            )
         )
-        .agg(F.count("*").alias("n"), F.max(reach).alias("reach"))
+
+    met = _looked_up(lines)
+    return (
+        meetings(met, met, F.col("b.set") < F.col("a.set"))
+        .unionByName(meetings(met, _looked_up(settled), F.col("b.set") != F.col("a.set")))
+        .groupBy("a", "b", "needed", "meetings")
+        .agg(F.count("*").alias("n"), F.max("reach").alias("reach"))
         .where("n >= meetings and reach >= needed")
         .select("a", "b")
     )
 
 
+def later_of_similar(
+    docs: DataFrame, text: str, sets: DataFrame, pairs: DataFrame, similarity: float
+) -> DataFrame:
+    """The sets that come later in a pair whose words are similar indeed."""
+    asked = write_and_read(
+        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set"), "asked"
+    )
+    # Only the lines in question are shuffled, not the texts around them.
+    table = bit_table(asked.select(F.xxhash64("first").alias("hash")), KEY_TABLE_LONGS)
+    words = write_and_read(
+        docs.select("key", F.posexplode(F.split(text, "\n")).alias("number", "line"))
+        .select(F.struct("key", "number").alias("first"), "line")
+        .where(has_bit(table.scalar(), KEY_TABLE_LONGS, F.xxhash64("first")))
+        .dropDuplicates(["first"])
+        .join(asked, "first")
+        .select(
+            "set", "first", F.array_distinct(F.array_remove(F.split("line", WHITE_SPACE), "")).alias("words")
+        ),
+        "words",
+    )
+
+    def side(name: str) -> DataFrame:
+        return words.select(*[F.col(c).alias(f"{name}_{c}" if c != "set" else name) for c in words.columns])
+
+    common = F.size(F.array_intersect("a_words", "b_words"))
+    alike = common >= _needed(F.size("a_words"), F.size("b_words"), similarity)
+    later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
+    return write_and_read(
+        pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(later.alias("set")).distinct(),
+        "later",
+    )
+
+
 def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     """Lines of ``docs`` (key, text) with an earlier similar line: key and numbers.
 
@@ -173,42 +265,17 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     )
     place = F.struct("key", "number")
     sets = write_and_read(lines.groupBy("set").agg(F.min(place).alias("first")), "sets")
-    pairs = write_and_read(similar_sets(lines, similarity), "pairs")
 
-    # The words of the sets in question, from one line each.
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set")
-    wanted = write_and_read(
-        asked.groupBy("first.key").agg(F.collect_list(F.struct("set", "first.number")).alias("wanted")),
-        "wanted",
-    )
-    words = write_and_read(
-        split_by_key(docs, wanted, "key")[0]
-        .dropDuplicates(["key"])
-        .join(wanted, "key")
-        .select(
-            F.explode(
-                let(
-                    F.split(text, "\n"),
-                    lambda ls: F.transform(
-                        "wanted", lambda w: F.struct(w["set"], F.get(ls, w["number"]).alias("line"))
-                    ),
-                )
-            ).alias("w")
-        )
-        .select("w.set", F.array_distinct(F.array_remove(F.split("w.line", WHITE_SPACE), "")).alias("words"))
-        .join(sets, "set"),
-        "words",
+    pairs = write_and_read(pairs_with_earliest(lines, similarity), "pairs")
+    settled = later_of_similar(docs, text, sets, pairs, similarity)
+    maybe_settled, others = split_by_key(lines, settled, "set")
+    unsettled = others.unionByName(maybe_settled.join(settled, "set", "left_anti"))
+    pairs = write_and_read(
+        similar_sets(unsettled, maybe_settled.join(settled, "set", "left_semi"), similarity), "pairs"
     )
+    found = later_of_similar(docs, text, sets, pairs, similarity)
 
-    def side(name: str) -> DataFrame:
-        return words.select(*[F.col(c).alias(f"{name}_{c}" if c != "set" else name) for c in words.columns])
-
-    common = F.size(F.array_intersect("a_words", "b_words"))
-    alike = common >= _needed(F.size("a_words"), F.size("b_words"), similarity)
-    later = F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b"))
-    repeats = (
-        pairs.join(side("a"), "a").join(side("b"), "b").where(alike).select(later.alias("set")).distinct()
-    ).withColumn("repeats", F.lit(True))
+    repeats = settled.unionByName(found).distinct().withColumn("repeats", F.lit(True))
     return write_and_read(
         lines.select("key", "number", "set")
         .join(sets.join(repeats, "set", "left"), "set")
