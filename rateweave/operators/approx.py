@@ -1,14 +1,12 @@
-"""Approximate user neighbors that never pair up the raters of hot businesses.
+"""Approximate user neighbors with pair work that grows with the ratings.
 
-The exact similarity graph forms d(d-1)/2 pairs for a business with d
-raters, which is quadratic in the size of the most popular business.  Here
-candidate pairs come only from businesses with at most ``hot_raters``
-raters, so the pair work is bounded by ``hot_raters`` per rating.  Each
-candidate's weight is still exact: the hot businesses' contribution to its
-sums is added by looking up the two users' cells on the hot businesses they
-both rated (a join keyed by user, not a pairing of raters).  What is missed
-are pairs whose co-ratings all lie on hot businesses; with one or a few hot
-businesses such pairs share at most that many businesses.
+The exact similarity graph pairs all raters of a business, which is quadratic
+in the size of the most popular one.  Here the raters of every business are
+dealt into groups of a set average size, and only users of one group become
+candidates.  A business with fewer raters is a single group, so nothing is
+missed there.  Each business deals anew, so users who share several popular
+businesses have several chances to meet.  Candidates get their exact weight
+over all businesses that both rated.
 """
 
 from __future__ import annotations
@@ -18,84 +16,71 @@ from pyspark.sql import functions as F
 
 from rateweave.functions.expressions import USER_AXIS, pearson_weight
 from rateweave.operators.similarity import (
-    DEFAULT_BLOCK_SIZE,
     DEFAULT_K,
     SYMMETRIC,
-    block_pairs,
+    materialize,
     similarity_edges,
     top_k_neighbors,
 )
 
-# Businesses with more raters than this are not used to form candidates.
-DEFAULT_HOT_RATERS = 1000
+# Raters that are paired with each other.  Larger groups find more of the
+# exact neighbors and cost as much more.
+DEFAULT_GROUP_SIZE = 128
+
+
+def candidate_pairs(cells: DataFrame, group_size: int) -> DataFrame:
+    """Pairs of users that met in a group: ``light`` has no more ratings than ``heavy``.
+
+    Users with a single rating have no correlation with anyone and are left out.
+    """
+    raters = cells.groupBy("business_id").agg(F.ceil(F.count(F.lit(1)) / group_size).alias("groups"))
+    ratings = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    dealt = (
+        cells.join(ratings, "user_id")
+        .join(raters, "business_id")
+        .select(
+            "business_id",
+            F.pmod(F.xxhash64("user_id", "business_id"), "groups").alias("group"),
+            F.struct("n", "user_id").alias("user"),
+        )
+    )
+    a, b = dealt.withColumnRenamed("user", "a"), dealt.withColumnRenamed("user", "b")
+    return (
+        a.join(b, ["business_id", "group"])
+        .where("a < b")
+        .select(F.col("a.user_id").alias("light"), F.col("b.user_id").alias("heavy"))
+        .distinct()
+    )
 
 
 def approx_user_neighbors(
     cells: DataFrame,
     k: int = DEFAULT_K,
-    hot_raters: int = DEFAULT_HOT_RATERS,
+    group_size: int = DEFAULT_GROUP_SIZE,
     direction: str = SYMMETRIC,
-    block_size: int = DEFAULT_BLOCK_SIZE,
 ) -> DataFrame:
-    """Top-k neighbors per user from candidate pairs of non-hot businesses.
+    """Top-k neighbors per user among the users met in groups of raters.
 
-    Returns ``user_id``, ``neighbor_id``, ``weight``, ``rank`` and
-    ``n_corated``; every returned weight is the exact Pearson weight of
-    that pair over all businesses both users rated.
+    Returns ``user_id``, ``neighbor_id``, ``weight`` and ``rank``; every
+    weight is the exact Pearson weight of that pair.
     """
-    sizes = cells.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    hot = sizes.where(F.col("n") > hot_raters).select("business_id")
-    base = cells.select("user_id", "business_id", "stars")
-    cool = base.join(hot, "business_id", "left_anti")
-    hot_cells = base.join(hot, "business_id", "left_semi")
-
-    pairs = block_pairs(cool, "user_id", "business_id", block_size)
-    x, y = F.col("stars_a"), F.col("stars_b")
-    sums = pairs.groupBy(F.col("m_a").alias("user_a"), F.col("m_b").alias("user_b")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(x).alias("sx"),
-        F.sum(y).alias("sy"),
-        F.sum(x * y).alias("sxy"),
-        F.sum(x * x).alias("sxx"),
-        F.sum(y * y).alias("syy"),
-    )
-    ha = hot_cells.select(F.col("user_id").alias("user_a"), "business_id", F.col("stars").alias("hx"))
-    hb = hot_cells.select(F.col("user_id").alias("user_b"), "business_id", F.col("stars").alias("hy"))
-    hx, hy = F.col("hx"), F.col("hy")
-    extra = (
-        sums.select("user_a", "user_b")
-        .join(ha, "user_a")
-        .join(hb, ["user_b", "business_id"])
-        .groupBy("user_a", "user_b")
+    cells = materialize(cells.select("user_id", "business_id", "stars"))
+    x, y = F.col("x"), F.col("y")
+    # Looking up the user with fewer ratings first keeps heavy reviewers'
+    # ratings from being repeated for each of their candidates.
+    sims = (
+        candidate_pairs(cells, group_size)
+        .join(cells.select(F.col("user_id").alias("light"), "business_id", F.col("stars").alias("x")), "light")
+        .join(
+            cells.select(F.col("user_id").alias("heavy"), "business_id", F.col("stars").alias("y")),
+            ["heavy", "business_id"],
+        )
+        .groupBy(F.least("light", "heavy").alias("user_a"), F.greatest("light", "heavy").alias("user_b"))
         .agg(
-            F.count(F.lit(1)).alias("hn"),
-            F.sum(hx).alias("hsx"),
-            F.sum(hy).alias("hsy"),
-            F.sum(hx * hy).alias("hsxy"),
-            F.sum(hx * hx).alias("hsxx"),
-            F.sum(hy * hy).alias("hsyy"),
+            pearson_weight(
+                F.count(F.lit(1)), F.sum(x), F.sum(y), F.sum(x * y), F.sum(x * x), F.sum(y * y)
+            ).alias("weight")
         )
+        .where(F.col("weight").isNotNull())
     )
-    total = sums.join(extra, ["user_a", "user_b"], "left").select(
-        "user_a",
-        "user_b",
-        *[
-            (F.col(c) + F.coalesce(F.col("h" + c), F.lit(0))).alias(c)
-            for c in ("n", "sx", "sy", "sxy", "sxx", "syy")
-        ],
-    )
-    w = pearson_weight(
-        F.col("n"), F.col("sx"), F.col("sy"), F.col("sxy"), F.col("sxx"), F.col("syy")
-    )
-    sims = total.select(
-        "user_a", "user_b", F.col("n").cast("long").alias("n_corated"), w.alias("weight")
-    ).where(F.col("weight").isNotNull())
-    top = top_k_neighbors(similarity_edges(sims, USER_AXIS, direction), USER_AXIS, k)
-    counts = sims.select(
-        F.col("user_a").alias("lo"), F.col("user_b").alias("hi"), "n_corated"
-    )
-    return top.join(
-        counts,
-        (F.least("user_id", "neighbor_id") == F.col("lo"))
-        & (F.greatest("user_id", "neighbor_id") == F.col("hi")),
-    ).select("user_id", "neighbor_id", "weight", "rank", "n_corated")
+    return top_k_neighbors(similarity_edges(sims, USER_AXIS, direction), USER_AXIS, k)

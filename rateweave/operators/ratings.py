@@ -49,11 +49,15 @@ def rating_matrix(ratings: DataFrame, count_name: str = "n_ratings") -> DataFram
     """One current rating per (user, business): the latest one wins.
 
     Ties on ``seq`` keep the larger stars.  Returns ``user_id``,
-    ``business_id``, ``stars`` and the pair's number of ratings.
+    ``business_id``, ``stars`` and the pair's number of ratings.  Settling the
+    ties first lets both steps run as hash aggregates, without a sort; they
+    need no shuffle where the ratings are partitioned by pair.
     """
-    return ratings.groupBy("user_id", "business_id").agg(
-        latest_value("stars", "seq").alias("stars"),
-        F.count(F.lit(1)).alias(count_name),
+    entries = ratings.groupBy("user_id", "business_id", "seq").agg(
+        F.max("stars").alias("stars"), F.count(F.lit(1)).alias("n")
+    )
+    return entries.groupBy("user_id", "business_id").agg(
+        F.max_by("stars", "seq").alias("stars"), F.sum("n").alias(count_name)
     )
 
 

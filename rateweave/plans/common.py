@@ -23,8 +23,13 @@ def load_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_rating_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Ratings as the recommenders read them: ids, stars and log order."""
-    return rating_log(load_ratings(spark, base_dir))
+    """Ratings as the recommenders read them: ids, stars and log order.
+
+    They are partitioned by user and business, so that removing copies and
+    building the rating matrix share one shuffle.
+    """
+    reviews = load_reviews(spark, base_dir).repartition("user_id", "business_id")
+    return rating_log(clean_ratings(reviews))
 
 
 def load_requests(spark: SparkSession, base_dir: str) -> DataFrame:

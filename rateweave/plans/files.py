@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from rateweave.operators.evaluation import latest_per_pair, score_predictions
 from rateweave.operators.ratings import rating_matrix
 from rateweave.plans.common import load_requests
-from rateweave.plans.jobs import predict_from_lines
+from rateweave.plans.jobs import predict_and_write
+from rateweave.session import scratch_path
 from rateweave.sources import lines as ln
 from rateweave.sources.reviews import read_table
 
 
+def _run(spark: SparkSession, base_dir: str, method: int) -> DataFrame:
+    """The rows of a new prediction folder, written beside the checkpoints."""
+    out = scratch_path(spark, "predictions")
+    return predict_and_write(_train(spark, base_dir), _requests(spark, base_dir), method, out)
+
+
 def _train(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "train_lines")
 
@@ -74,17 +81,17 @@ def training_file_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_cf_predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Method 2 over the line tables: user-based neighbors per request line."""
-    return predict_from_lines(_train(spark, base_dir), _requests(spark, base_dir), 2)
+    return _run(spark, base_dir, 2)
 
 
 def item_cf_predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Method 3 over the line tables: item-based neighbors per request line."""
-    return predict_from_lines(_train(spark, base_dir), _requests(spark, base_dir), 3)
+    return _run(spark, base_dir, 3)
 
 
 def als_predict_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Method 1 over the line tables: ALS with mean fallbacks per request line."""
-    return predict_from_lines(_train(spark, base_dir), _requests(spark, base_dir), 1)
+    return _run(spark, base_dir, 1)
 
 
 # Reference SQL stating the results of the queries above.

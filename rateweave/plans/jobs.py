@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from rateweave.functions.expressions import ITEM_AXIS, USER_AXIS
 from rateweave.operators.als import predict_als
 from rateweave.operators.neighborhood import predict_neighbors
-from rateweave.operators.similarity import DEFAULT_K, FORWARD
+from rateweave.operators.similarity import DEFAULT_K, FORWARD, materialize
 from rateweave.sources import lines as ln
-from rateweave.sources.sinks import stage_parquet, stage_predictions
+from rateweave.sources.sinks import write_predictions
 
 METHODS = {1: "als", 2: "user", 3: "item"}
 
@@ -47,7 +47,8 @@ def predict_from_lines(
     Returns ``user_id``, ``business_id`` (as given) and ``prediction``.
     """
     check_method(method)
-    ratings = ln.training_ratings(ln.parse_training_lines(train_lines))
+    # The methods read the ratings several times; the lines are parsed once.
+    ratings = materialize(ln.training_ratings(ln.parse_training_lines(train_lines)))
     requests = ln.parse_request_lines(request_lines).select("user_id", "business_id")
     if method == 1:
         out = predict_als(ratings, requests)
@@ -68,6 +69,23 @@ def quarantine(train_lines: DataFrame, request_lines: DataFrame) -> DataFrame:
     )
 
 
+def predict_and_write(
+    train_lines: DataFrame,
+    request_lines: DataFrame,
+    method: int,
+    out_path: str,
+    mode: str = "errorifexists",
+) -> DataFrame:
+    """Predict with ``method``, write the prediction folder and return its rows.
+
+    The output folder is refused if it exists unless ``mode='append'``.
+    Predictions and malformed lines become visible together, or not at all.
+    """
+    predictions = materialize(predict_from_lines(train_lines, request_lines, method))
+    write_predictions(predictions, out_path, mode, quarantine(train_lines, request_lines))
+    return predictions
+
+
 def run_job(
     spark: SparkSession,
     train_path: str,
@@ -75,31 +93,15 @@ def run_job(
     method: int,
     out_path: str,
     mode: str = "errorifexists",
-    quarantine_path: str | None = None,
-) -> None:
-    """Read the files, predict with ``method``, write the prediction folder.
-
-    The method is checked before anything is read or written.  The output
-    folder is refused if it exists unless ``mode='append'``.  Malformed
-    lines go to ``quarantine_path`` (default ``<out_path>_quarantine``) as
-    parquet.  Both are staged and only moved into place once both are
-    written.
+) -> DataFrame:
+    """``predict_and_write`` for text files.
+
+    The method is checked before anything is read or written.
     """
     check_method(method)
-    qpath = quarantine_path or out_path.rstrip("/") + "_quarantine"
-    train_lines = ln.read_lines(spark, train_path)
-    request_lines = ln.read_lines(spark, request_path)
-    predictions = predict_from_lines(train_lines, request_lines, method)
-    # Both outputs are written to staging folders first and published
-    # together at the end, so a stopped run leaves neither behind.
-    staged = [stage_predictions(predictions, out_path, mode)]
-    try:
-        staged.append(stage_parquet(quarantine(train_lines, request_lines), qpath, mode))
-    except BaseException:
-        staged[0].discard()
-        raise
-    for output in staged:
-        output.publish()
+    return predict_and_write(
+        ln.read_lines(spark, train_path), ln.read_lines(spark, request_path), method, out_path, mode
+    )
 
 
 def main(argv: list[str] | None = None) -> None:

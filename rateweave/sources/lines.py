@@ -29,8 +29,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     smallest id of the split.  A small aggregate (one row per split) gives
     each split's first line number, and a join adds it back.  The scan is
     deterministic, so a re-executed task numbers the same lines the same way.
+    Files in subfolders, such as appended prediction runs, are read as well.
     """
-    raw = spark.read.text(path).select(
+    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("mid"),

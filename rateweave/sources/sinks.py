@@ -5,13 +5,15 @@ with the header ``user_id, business_id, prediction`` (spaces after the
 commas) followed by ``user_id,business_id,prediction`` lines: ids verbatim,
 no quoting, predictions unrounded.
 
-Writes are all-or-nothing: the job writes into a staging folder beside the
-target and only moves finished part files into place after Spark commits,
-so a stopped run leaves no partial output in the target.
+A run is all-or-nothing.  It is written to a hidden folder beside the target,
+with the lines it could not use in a ``_quarantine`` folder inside, and becomes
+visible by a single rename.  The first run becomes the target folder; an
+appended run becomes a subfolder of it, named so that later runs sort last.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -19,61 +21,13 @@ from pyspark.sql import functions as F
 
 PREDICTION_HEADER = ["user_id", " business_id", " prediction"]
 
-WRITE_MODES = ("errorifexists", "error", "append")
-
-
-def _fs_and_path(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return jvm, fs, hpath
-
+QUARANTINE_FOLDER = "_quarantine"
 
-class StagedOutput:
-    """Rows written to a hidden folder beside ``path``, not yet published.
-
-    ``publish`` moves them into place: a rename of the whole folder when the
-    target is new, else (append) a rename of each part file into it.  The
-    staging folder is made by this run and removed by it.
-    """
-
-    def __init__(self, spark, path: str, mode: str):
-        if mode not in WRITE_MODES:
-            raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
-        self.path, self.mode = path, mode
-        self.jvm, self.fs, self.target = _fs_and_path(spark, path)
-        if mode != "append" and self.fs.exists(self.target):
-            raise FileExistsError(f"output folder already exists: {path}")
-        self.staging = self.jvm.org.apache.hadoop.fs.Path(
-            self.target.getParent(), f".{self.target.getName()}.staging-{uuid.uuid4().hex}"
-        )
-
-    def publish(self) -> None:
-        fs, target = self.fs, self.target
-        try:
-            if self.mode != "append" or not fs.exists(target):
-                if not fs.rename(self.staging, target):
-                    raise IOError(f"could not move output into {self.path}")
-                return
-            tag = uuid.uuid4().hex[:12]
-            for status in fs.listStatus(self.staging):
-                name = status.getPath().getName()
-                if name.startswith("part-"):
-                    dest = self.jvm.org.apache.hadoop.fs.Path(target, f"{tag}-{name}")
-                    if not fs.rename(status.getPath(), dest):
-                        raise IOError(f"could not move {name} into {self.path}")
-        finally:
-            self.discard()
-
-    def discard(self) -> None:
-        if self.fs.exists(self.staging):
-            self.fs.delete(self.staging, True)
+WRITE_MODES = ("errorifexists", "error", "append")
 
 
-def stage_predictions(df: DataFrame, path: str, mode: str = "errorifexists") -> StagedOutput:
-    """Write prediction files to a staging folder; ``publish`` moves them."""
-    staged = StagedOutput(df.sparkSession, path, mode)
-    out = df.select(
+def _write_csv(predictions: DataFrame, path: str) -> None:
+    out = predictions.select(
         F.col("user_id").alias(PREDICTION_HEADER[0]),
         F.col("business_id").alias(PREDICTION_HEADER[1]),
         F.col("prediction").cast("string").alias(PREDICTION_HEADER[2]),
@@ -87,22 +41,42 @@ def stage_predictions(df: DataFrame, path: str, mode: str = "errorifexists") ->
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", "")
         .option("nullValue", "")
-        .csv(staged.staging.toString())
+        .csv(path)
     )
-    return staged
-
 
-def stage_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> StagedOutput:
-    """Write ``df`` as parquet to a staging folder; ``publish`` moves it."""
-    staged = StagedOutput(df.sparkSession, path, mode)
-    df.write.mode("errorifexists").parquet(staged.staging.toString())
-    return staged
 
-
-def write_predictions(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_predictions(
+    df: DataFrame, path: str, mode: str = "errorifexists", quarantined: DataFrame | None = None
+) -> None:
     """Write (user_id, business_id, prediction) rows as prediction files.
 
     ``mode`` is ``errorifexists`` (refuse an existing folder) or ``append``
-    (add new part files, each with its own header, beside the old ones).
+    (add a run, with its own headers, to those that are there).
+    ``quarantined`` rows are stored as parquet along with the run.
     """
-    stage_predictions(df, path, mode).publish()
+    if mode not in WRITE_MODES:
+        raise ValueError(f"mode must be one of {WRITE_MODES}, not {mode!r}")
+    spark = df.sparkSession
+    make_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    target = make_path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def refuse_existing() -> None:
+        if mode != "append" and fs.exists(target):
+            raise FileExistsError(f"output folder already exists: {path}")
+
+    refuse_existing()
+    staging = make_path(target.getParent(), f".{target.getName()}.staging-{uuid.uuid4().hex}")
+    try:
+        _write_csv(df, staging.toString())
+        if quarantined is not None:
+            quarantined.write.parquet(f"{staging.toString()}/{QUARANTINE_FOLDER}")
+        refuse_existing()
+        place = target
+        if fs.exists(target):
+            place = make_path(target, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+        if not fs.rename(staging, place):
+            raise IOError(f"could not move output into {path}")
+    finally:
+        if fs.exists(staging):
+            fs.delete(staging, True)

@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from rateweave.plans.jobs import check_method, predict_from_lines, run_job
 from rateweave.sources import lines as ln
@@ -168,7 +169,7 @@ def test_job_writes_every_request_line(spark):
         by_pair = {(r.user_id, r.business_id): r.prediction for r in rows}
         assert by_pair[("zz", "zz")] == 2.75
         assert by_pair[("u2", "b9")] == 4.0
-        quarantined = spark.read.parquet(out + "_quarantine").count()
+        quarantined = spark.read.parquet(out + "/_quarantine").count()
         assert quarantined == 9
 
 
@@ -192,21 +193,29 @@ def test_query_runner_resolves_and_writes(spark, data_dir):
     assert spark.read.parquet(out).count() == run_query(spark, "ratings.user_means", base).count()
 
 
-def test_job_publishes_both_outputs_or_neither(spark):
-    folder = tempfile.mkdtemp(prefix="job-atomic-", dir="/tmp")
-    train = os.path.join(folder, "train.csv")
-    req = os.path.join(folder, "req.csv")
-    with open(train, "w") as fh:
-        fh.write("\n".join(TRAIN) + "\n")
-    with open(req, "w") as fh:
-        fh.write("user_id,business_id\nu1,b1\n")
+def test_stopped_append_leaves_the_earlier_run_alone(spark):
+    folder = tempfile.mkdtemp(prefix="preds-", dir="/tmp")
     out = os.path.join(folder, "out")
-    # An existing quarantine folder makes the run refuse before publishing.
-    os.makedirs(out + "_quarantine")
-    with pytest.raises(FileExistsError):
-        run_job(spark, train, req, 2, out)
-    assert not os.path.exists(out)
-    assert not [n for n in os.listdir(folder) if "staging" in n]
+    schema = "user_id string, business_id string, prediction double"
+    first = spark.createDataFrame([("u", "b", 1.0)], schema)
+    write_predictions(first, out)
+    before = sorted(os.listdir(out))
+    # The quarantine fails after the predictions are written.
+    failing = first.select(F.raise_error(F.lit("stopped for the test")).cast("string").alias("value"))
+    with pytest.raises(Exception, match="stopped for the test"):
+        write_predictions(first, out, "append", failing)
+    assert sorted(os.listdir(out)) == before and os.listdir(folder) == ["out"]
+
+
+def test_last_appended_prediction_is_the_latest(spark):
+    from rateweave.operators.evaluation import latest_per_pair
+
+    out = os.path.join(tempfile.mkdtemp(prefix="preds-", dir="/tmp"), "out")
+    for value in (3.0, 1.0, 2.0):
+        rows = spark.createDataFrame([("u", "b", value)], "user_id string, business_id string, prediction double")
+        write_predictions(rows, out, "append")
+    latest = latest_per_pair(ln.read_predictions(spark, out), "file", "line_no").collect()
+    assert [r.prediction for r in latest] == [2.0]
 
 
 def test_damaged_prediction_lines_are_listed_with_reason(spark):

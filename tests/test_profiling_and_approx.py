@@ -48,7 +48,7 @@ def test_approx_raters_per_business(spark, base):
 def test_approx_neighbors_have_exact_weights(spark, base):
     cells = matrix_cells(load_rating_log(spark, base))
     exact = {(r.user_a, r.user_b): r.weight for r in neighbors.user_similarity(spark, base).collect()}
-    approx = approx_user_neighbors(cells, hot_raters=50).collect()
+    approx = approx_user_neighbors(cells, group_size=16).collect()
     assert approx
     for r in approx:
         key = (min(r.user_id, r.neighbor_id), max(r.user_id, r.neighbor_id))
@@ -59,11 +59,20 @@ def test_approx_neighbors_have_exact_weights(spark, base):
 def test_approx_neighbors_equal_exact_without_hot_businesses(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     cells = matrix_cells(load_rating_log(spark, base))
-    approx = {tuple(r)[:4] for r in approx_user_neighbors(cells, hot_raters=10**9).collect()}
+    approx = {tuple(r)[:4] for r in approx_user_neighbors(cells, group_size=10**9).collect()}
     exact = {tuple(r) for r in neighbors.user_neighbors_symmetric(spark, base).collect()}
     assert approx == exact
 
 
+def test_approx_neighbors_are_nearly_as_similar_as_exact_ones(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    exact = neighbors.user_neighbors_symmetric(spark, base).collect()
+    found = approx_user_neighbors(matrix_cells(load_rating_log(spark, base)), group_size=64).collect()
+    weights = {(r.user_id, r.rank): r.weight for r in found}
+    as_good = [weights.get((r.user_id, r["rank"]), -2) >= r.weight - 1e-9 for r in exact]
+    assert np.mean(as_good) >= 0.9
+
+
 def test_content_based_covers_every_request(spark, base):
     requests = load_requests(spark, base)
     preds = content_based_predict(
