@@ -228,6 +228,44 @@ def test_license_sentences_follow_ordered_rules(spark, docs, empty):
     assert licenses.scan_licenses(docs).count() == docs.count() and licenses.scan_licenses(empty).count() == 0
 
 
+# License notices as their authors ask to have them written, and the license of each.
+NOTICES = [
+    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."),
+    ("GPL-2.0-or-later", " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version."),
+    ("GPL-2.0-only", "This program is free software; you can redistribute it and/or modify it under the terms of the\nGNU General Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
+    ("LGPL-2.1-or-later", "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."),
+    ("LGPL-3.0-only", "This library is distributed under the LGPL v3."),
+    ("AGPL-3.0-or-later", "it under the terms of the ... You can modify it under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version."),
+    ("GPL-2.0-or-later", "Released under the GPLv2+."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.'),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("MIT", 'Permission is hereby granted, free of charge, to any person obtaining a copy of this\nsoftware and associated documentation files (the "Software"), to deal in the\nSoftware without restriction, including without limitation the rights to use'),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("MIT", "Intro.\n\nThe MIT License (MIT)\n\nCopyright"),
+    ("MIT", "## License\n\nMIT"),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. ...\n3. Neither the name of the University nor the names of its contributors\n   may be used to endorse or promote products derived from this software\n   without specific prior written permission."),
+    ("BSD-2-Clause", "This file is licensed under the BSD 2-Clause License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("all-rights-reserved", "(c) Somebody. All rights reserved."),
+    ("GPL-3.0-only", "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n... combine any covered work with a work licensed\nunder version 3 of the GNU Affero General Public License into a single\n... modify\n    it under the terms of the GNU General Public License as published by\n    the Free Software Foundation, either version 3 of the License, or\n    (at your option) any later version."),
+    ("Apache-2.0,MIT", "Licensed under the MIT license or the Apache License 2.0, as you like."),
+    ("", "We compared the MIT license with the GNU General Public License, version 3. MIT is a university."),
+]
+
+
+def test_original_license_notices_are_recognised(spark):
+    rows = [(i, text) for i, (_, text) in enumerate(NOTICES)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert [",".join(sorted(got[i].licenses)) for i, _ in rows] == [name for name, _ in NOTICES]
+    assert all(None not in r.sentences for r in got.values())
+
+
 def test_url_rules_and_learned_templates(spark):
     urls = [(i, f"http://H.example/spam/{i}?q", True) for i in range(40)]
     urls += [(i, f"http://h.example/news/{i}#x", False) for i in range(40, 80)]
