@@ -27,11 +27,39 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+# Looks ahead only, so an account number is also found within a longer match.
+IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b))")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 LOCAL_PHONE = re.compile(r"(?<![0-9+])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9])")
 SECRET = re.compile(r"[\x20\t]*[:=]?[\x20\t]*[\"']?([A-Za-z0-9+/_-]{16,}={0,2})")
 
+# Characters of a bank account number without spaces, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO",
+        16: "BE",
+        18: "DK FI FK FO GL NL SD",
+        19: "MK SI",
+        20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA",
+        23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG",
+        25: "LY PT ST",
+        26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+        29: "BR EG PS QA UA",
+        30: "JO KW MU YE",
+        31: "MT SC",
+        32: "LC",
+        33: "RU",
+    }.items()
+    for country in countries.split()
+}
+SHORTEST_IBAN = min(IBAN_LENGTHS.values())
+
 # Words that speak for a kind when they stand shortly before it.
 CONTEXT = {
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
@@ -86,6 +114,26 @@ def find_emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def find_accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank account numbers that pass their check, without words that follow them.
+
+    The country sets the length; for other countries the longest end at a
+    space that passes counts.
+    """
+    free = 0
+    for m in IBAN.finditer(text):
+        if m.start() < free:
+            continue
+        places = [i for i in range(*m.span(1)) if text[i] != " "]
+        known = IBAN_LENGTHS.get(m[1][:2])
+        for length in [known] if known else range(len(places), SHORTEST_IBAN - 1, -1):
+            end = places[length - 1] + 1 if length <= len(places) else 0
+            if end and (end == m.end(1) or text[end] == " ") and passes_mod97(text[m.start() : end]):
+                yield m.start(), end
+                free = end
+                break
+
+
 def base_spans(text: str) -> Iterator[Span]:
     """Kinds that pattern and check alone decide."""
     for start, end in find_emails(text):
@@ -108,9 +156,8 @@ def further_spans(text: str) -> Iterator[Span]:
         before = text[max(0, start - CONTEXT_CHARS) : start].lower()
         return CONTEXT_SCORE if any(word in before for word in CONTEXT[kind]) else 0.0
 
-    for m in IBAN.finditer(text):
-        if passes_mod97(m[0]):
-            yield Span("iban", *m.span(), CHECKSUM_SCORE + context("iban", m.start()))
+    for start, end in find_accounts(text):
+        yield Span("iban", start, end, CHECKSUM_SCORE + context("iban", start))
     for kind, pattern in (("national_id", NATIONAL_ID), ("local_phone", LOCAL_PHONE)):
         for m in pattern.finditer(text):
             yield Span(kind, *m.span(), PATTERN_SCORE + context(kind, m.start()))

@@ -193,6 +193,17 @@ def test_personal_data_by_check_and_context(docs, empty):
     assert pii.find_personal_data(docs).count() == docs.count() and pii.find_personal_data(empty).count() == 0
 
 
+@pytest.mark.parametrize(
+    "account",
+    ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32"],
+)
+def test_account_numbers_end_before_the_next_word(account):
+    # Published sample account numbers.
+    for text in (f"IBAN {account} BIC CAIXESBB", f"{account} 12", f"AB12 3456 {account} {account}", account):
+        found = [text[s.start : s.end] for s in pii.find_spans(text) if s.kind == "iban"]
+        assert found == [account] * text.count(account)
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(2)
     sounds = {"aa": ["ka", "ra", "tam"], "ee": ["ke", "re", "tem"]}
