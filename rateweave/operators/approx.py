@@ -1,54 +1,65 @@
-"""Approximate user neighbors with pair work that grows with the ratings.
+"""Approximate user neighbors without all pairs of a popular business's raters.
 
 The exact similarity graph pairs all raters of a business, which is quadratic
-in the size of the most popular one.  Here the raters of every business are
-dealt into groups of a set average size, and only users of one group become
-candidates.  A business with fewer raters is a single group, so nothing is
-missed there.  Each business deals anew, so users who share several popular
-businesses have several chances to meet.  Candidates get their exact weight
-over all businesses that both rated.
+in the size of the most popular one.  But two users only correlate if they
+both rated some two businesses differently: both prefer the same one, or each
+prefers another.  So users are grouped by every two businesses that they rated
+differently, and each member is compared with the first members, by id, of
+both sides.  Equally similar neighbors rank by id, so these are the ones that
+a neighbor list takes first.  In groups up to the set size all pairs are
+compared.  Candidates get their exact weight over all businesses that both
+rated.
+
+The groups of a user grow with the square of the user's own ratings, and the
+comparisons in a group with its size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateweave.functions.expressions import USER_AXIS, pearson_weight
+from rateweave.operators.encoding import dense_index
 from rateweave.operators.similarity import (
+    DEFAULT_BLOCK_SIZE,
     DEFAULT_K,
     SYMMETRIC,
+    CodedGraph,
+    block_pairs,
+    graph_neighbors,
     materialize,
-    similarity_edges,
-    top_k_neighbors,
 )
 
-# Raters that are paired with each other.  Larger groups find more of the
-# exact neighbors and cost as much more.
+# Members of each side of a group that all its members are compared with.
+# Larger numbers find more of the exact neighbors and cost as much more.
 DEFAULT_GROUP_SIZE = 128
 
 
 def candidate_pairs(cells: DataFrame, group_size: int) -> DataFrame:
-    """Pairs of users that met in a group: ``light`` has no more ratings than ``heavy``.
+    """Pairs of users ``a`` < ``b`` that met in a group.
 
-    Users with a single rating have no correlation with anyone and are left out.
+    ``cells`` has ``user`` (an int code in the order of the ids),
+    ``business_id`` and ``stars``.
     """
-    raters = cells.groupBy("business_id").agg(F.ceil(F.count(F.lit(1)) / group_size).alias("groups"))
-    ratings = cells.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    dealt = (
-        cells.join(ratings, "user_id")
-        .join(raters, "business_id")
+    # Two pairs of businesses with one hash only add candidates.
+    members = materialize(
+        block_pairs(cells, "business_id", "user", DEFAULT_BLOCK_SIZE)
+        .where("stars_a <> stars_b")
         .select(
-            "business_id",
-            F.pmod(F.xxhash64("user_id", "business_id"), "groups").alias("group"),
-            F.struct("n", "user_id").alias("user"),
+            F.xxhash64("m_a", "m_b").alias("group"), (F.col("stars_a") > F.col("stars_b")).alias("side"), "user"
         )
     )
-    a, b = dealt.withColumnRenamed("user", "a"), dealt.withColumnRenamed("user", "b")
+    by_id = Window.partitionBy("group", "side").orderBy("user")
+    first = (
+        members.withColumn("place", F.row_number().over(by_id))
+        .where(F.col("place") <= group_size)
+        .select("group", F.col("user").alias("other"))
+    )
     return (
-        a.join(b, ["business_id", "group"])
-        .where("a < b")
-        .select(F.col("a.user_id").alias("light"), F.col("b.user_id").alias("heavy"))
+        members.join(first, "group")
+        .where("user <> other")
+        .select(F.least("user", "other").alias("a"), F.greatest("user", "other").alias("b"))
         .distinct()
     )
 
@@ -65,17 +76,31 @@ def approx_user_neighbors(
     weight is the exact Pearson weight of that pair.
     """
     cells = materialize(cells.select("user_id", "business_id", "stars"))
-    x, y = F.col("x"), F.col("y")
+    codes = dense_index(cells, "user_id")
+    coded = materialize(
+        cells.join(codes, "user_id").select(F.col("idx").alias("user"), "business_id", "stars")
+    )
+    counts = coded.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
     # Looking up the user with fewer ratings first keeps heavy reviewers'
     # ratings from being repeated for each of their candidates.
-    sims = (
-        candidate_pairs(cells, group_size)
-        .join(cells.select(F.col("user_id").alias("light"), "business_id", F.col("stars").alias("x")), "light")
+    a_is_light = F.col("n_a") <= F.col("n_b")
+    pairs = (
+        candidate_pairs(coded, group_size)
+        .join(counts.select(F.col("user").alias("a"), F.col("n").alias("n_a")), "a")
+        .join(counts.select(F.col("user").alias("b"), F.col("n").alias("n_b")), "b")
+        .select(
+            F.when(a_is_light, F.col("a")).otherwise(F.col("b")).alias("light"),
+            F.when(a_is_light, F.col("b")).otherwise(F.col("a")).alias("heavy"),
+        )
+    )
+    x, y = F.col("x"), F.col("y")
+    edges = (
+        pairs.join(coded.select(F.col("user").alias("light"), "business_id", F.col("stars").alias("x")), "light")
         .join(
-            cells.select(F.col("user_id").alias("heavy"), "business_id", F.col("stars").alias("y")),
+            coded.select(F.col("user").alias("heavy"), "business_id", F.col("stars").alias("y")),
             ["heavy", "business_id"],
         )
-        .groupBy(F.least("light", "heavy").alias("user_a"), F.greatest("light", "heavy").alias("user_b"))
+        .groupBy(F.least("light", "heavy").alias("a"), F.greatest("light", "heavy").alias("b"))
         .agg(
             pearson_weight(
                 F.count(F.lit(1)), F.sum(x), F.sum(y), F.sum(x * y), F.sum(x * x), F.sum(y * y)
@@ -83,4 +108,4 @@ def approx_user_neighbors(
         )
         .where(F.col("weight").isNotNull())
     )
-    return top_k_neighbors(similarity_edges(sims, USER_AXIS, direction), USER_AXIS, k)
+    return graph_neighbors(CodedGraph(edges, codes, USER_AXIS), direction, k)

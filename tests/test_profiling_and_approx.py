@@ -73,6 +73,14 @@ def test_approx_neighbors_are_nearly_as_similar_as_exact_ones(spark, data_dir):
     assert np.mean(as_good) >= 0.9
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_approx_neighbors_find_the_exact_ones_at_every_size(spark, data_dir, size):
+    base = os.path.join(data_dir, size)
+    exact = {(r.user_id, r.neighbor_id) for r in neighbors.user_neighbors_symmetric(spark, base).collect()}
+    found = {(r.user_id, r.neighbor_id) for r in neighbors.approx_user_neighbors(spark, base).collect()}
+    assert len(exact & found) >= 0.99 * len(exact)
+
+
 def test_content_based_covers_every_request(spark, base):
     requests = load_requests(spark, base)
     preds = content_based_predict(
