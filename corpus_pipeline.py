@@ -17,7 +17,10 @@ from rateweave.sources.reviews import read_table
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language is not recognised, such as those without letters."""
+    """Drop documents whose language is not recognised, such as those without letters.
+
+    If no document has a ``lang``, only those without letters go.
+    """
     return language.keep_identified(docs, language.fit(docs))
 
 

@@ -251,7 +251,13 @@ def identify_languages(
 def keep_identified(
     docs: DataFrame, network: ByteNetwork, text: str = "text", min_score: float = 0.3
 ) -> DataFrame:
-    """``docs`` whose language is recognised with at least ``min_score``."""
+    """``docs`` whose language is recognised with at least ``min_score``.
+
+    A network that was trained without any labelled text recognises nothing;
+    then all documents with a letter are kept.
+    """
+    if not network.languages:
+        return docs.where(F.regexp_like(text, F.lit(r"\p{L}")))
     guess = "__language"
     return (
         docs.withColumn(guess, predict(network, F.col(text)))

@@ -218,6 +218,13 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language.identify_languages(held_out, language.fit(empty)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_documents_with_letters_stay_when_no_language_is_known(spark):
+    texts = [(1, "some words", None), (2, "слово", None), (3, "12 !", None), (4, None, None), (5, "", None)]
+    unlabelled = spark.createDataFrame(texts, "doc_id int, text string, lang string")
+    kept = language.keep_identified(unlabelled, language.fit(unlabelled))
+    assert kept.columns == unlabelled.columns and {r.doc_id for r in kept.collect()} == {1, 2}
+
+
 def test_mix_reaches_target_shares(spark, docs, empty):
     many = spark.range(20000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 18000, "big").otherwise("small").alias("source")
