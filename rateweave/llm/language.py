@@ -4,7 +4,7 @@ Texts are cut into windows of fixed length.  Filters of several widths slide
 over the bytes of a window, each filter's strongest response is kept, and a
 softmax layer turns these into language probabilities.  A text's probabilities
 are the mean over all its windows, so the whole text counts.  The network is
-trained in numpy on a bounded sample of labelled texts.
+trained in numpy on a bounded sample of the texts of every labelled language.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ FILTERS = 16
 # windows from random places of each.
 TEXTS_PER_LANGUAGE = 1000
 WINDOWS_PER_TEXT = 3
-MAX_LANGUAGES = 200
 
 STEPS = 2400
 BATCH = 64
@@ -149,7 +148,7 @@ def training_windows(labelled: DataFrame, text: str, language: str, seed: int) -
     )
     distinct = materialize(known.select("hash", "lang").distinct())
     counts = distinct.groupBy("lang").agg(F.count("*").alias("n"))
-    shares = counts.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).select(
+    shares = counts.select(
         F.col("lang").alias("kept_lang"), (F.lit(float(TEXTS_PER_LANGUAGE)) / F.col("n")).alias("share")
     )
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "hash"), 11).cast("double") / float(1 << 53)

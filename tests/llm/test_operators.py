@@ -225,6 +225,12 @@ def test_documents_with_letters_stay_when_no_language_is_known(spark):
     assert kept.columns == unlabelled.columns and {r.doc_id for r in kept.collect()} == {1, 2}
 
 
+def test_every_labelled_language_is_learned(spark):
+    labelled = spark.range(250).selectExpr("concat('text ', id) AS text", "concat('l', id) AS lang")
+    sample = language.training_windows(labelled, "text", "lang", 0)
+    assert sample.select("lang").distinct().count() == 250
+
+
 def test_mix_reaches_target_shares(spark, docs, empty):
     many = spark.range(20000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 18000, "big").otherwise("small").alias("source")
