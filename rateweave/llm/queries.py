@@ -20,6 +20,7 @@ from rateweave.llm import (
     passages,
     pii,
     quality,
+    secret_scan,
     simhash,
     url_filter,
 )
@@ -120,3 +121,19 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.size("spans") > 0).alias("contaminated"),
     )
+
+
+def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: counts, places and a digest of the certain kinds."""
+    found = secret_scan.find_secrets(read_table(spark, base_dir, "documents"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias("n_" + kind)
+
+    certain = F.filter("spans", lambda s: s["kind"] != secret_scan.RANDOM)
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in secret_scan.BASE_KINDS],
+        F.sha2(pii.written(certain), 256).alias("base_sha256"),
+        pii.written(F.col("spans")).alias("spans"),
+    )
