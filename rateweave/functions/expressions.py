@@ -50,24 +50,55 @@ def first_value(value: str, *order: str) -> Column:
     return F.min(F.struct(*fields))["__value"]
 
 
+BILLION = 10**9
+
+
+def exact_ratio(part: Column, whole: Column, billion: Column) -> Column:
+    """``part / whole`` of whole numbers, 0 <= part <= whole, cut off after 18 digits.
+
+    Long division in two steps of nine digits.  Equal fractions give the same
+    digits, whatever the size of their terms, and so the same double.  NULL
+    where a product does not fit the type of the terms.
+    """
+    grown = F.try_multiply(part, billion)
+    rest = F.try_multiply(grown % whole, billion)
+    digits = F.call_function("div", grown, whole) * BILLION + F.call_function("div", rest, whole)
+    return digits.cast("double") / 1e18
+
+
 def pearson_weight(
     n: Column, sx: Column, sy: Column, sxy: Column, sxx: Column, syy: Column
 ) -> Column:
     """Pearson correlation of two co-rated vectors from their running sums.
 
     With c = n*sxy - sx*sy, vx = n*sxx - sx^2 and vy = n*syy - sy^2 the weight
-    is sign(c) * sqrt(c^2 / (vx * vy)).  For whole-number ratings every sum
-    and product is an exact integer, so the weight is the correctly rounded
-    value of the exact ratio: equal weights come out bit-equal and a zero
-    numerator is detected exactly.  The result is NULL when there is no
-    correlation (zero numerator, constant side, fewer than two co-ratings),
-    and it is clipped to [-1, 1] against rounding on fractional ratings.
+    is sign(c) * sqrt(c^2 / (vx * vy)).  For whole-number ratings all three are
+    exact, and the quotient is taken in whole numbers, so that weights equal in
+    exact arithmetic come out bit-equal and a zero numerator is detected
+    exactly.  Most pairs are small enough for 64-bit numbers; the others take
+    38-digit decimals, which hold up to some ten million co-ratings from 1 to 5.
+    Fractional ratings, and still larger pairs, use doubles.
+
+    The result is NULL when there is no correlation (zero numerator, constant
+    side, fewer than two co-ratings), and it is clipped to [-1, 1] against
+    rounding on fractional ratings.
     """
     nd = n.cast("double")
     c = nd * sxy - sx * sy
     vx = nd * sxx - sx * sx
     vy = nd * syy - sy * sy
-    ratio = F.try_divide(c * c, vx * vy)
+    exact = (c == F.rint(c)) & (vx == F.rint(vx)) & (vy == F.rint(vy)) & (F.greatest(vx, vy) < 2.0**53)
+
+    def quotient(kind: str, billion: Column) -> Column:
+        part, whole = c.cast(kind) * c.cast(kind), vx.cast(kind) * vy.cast(kind)
+        return exact_ratio(part, whole, billion)
+
+    rounded = F.try_divide(c * c, vx * vy)
+    ratio = (
+        F.when(exact & (vx * vy < 9e9), quotient("bigint", F.lit(BILLION).cast("bigint")))
+        .when(exact, F.coalesce(quotient("decimal(19,0)", F.lit(BILLION).cast("decimal(10,0)")), rounded))
+        .otherwise(rounded)
+    )
     weight = F.signum(c) * F.sqrt(ratio)
     clipped = F.least(F.greatest(weight, F.lit(-1.0)), F.lit(1.0))
     return F.when((c != 0) & (vx > 0) & (vy > 0), clipped)

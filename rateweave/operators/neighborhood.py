@@ -116,18 +116,21 @@ def predict_neighbors(
     default: float = DEFAULT_RATING,
     block_size: int = DEFAULT_BLOCK_SIZE,
     keep: list[str] | None = None,
+    few_requested: bool = False,
 ) -> DataFrame:
     """Neighborhood predictions for every request row, end to end.
 
     ``ratings`` is a rating log (``user_id``, ``business_id``, ``stars``,
     ``seq``).  Means read every rating, the matrix the latest per pair.
+    ``few_requested`` says that the requests name few of all entities, as live
+    requests do: the pair work then follows the requested entities only.
     """
     umeans = user_means(ratings)
     imeans = item_means(ratings)
     cells = materialize(matrix_cells(ratings))
     # Only requested entities need neighbor lists.
     requested = requests.select(axis.entity)
-    topk = neighbors(cells, axis, direction, k, block_size, requested)
+    topk = neighbors(cells, axis, direction, k, block_size, requested, few_requested)
     own_means = umeans if axis == USER_AXIS else imeans
     adjustments = neighbor_adjustments(requests, topk, cells, own_means, axis)
     return assemble_predictions(requests, adjustments, umeans, imeans, axis, default, keep)

@@ -1,20 +1,15 @@
 """Co-rated pairs, Pearson similarity graphs and top-k neighbor lists.
 
-The pair join is where a neighborhood method spends its time: a business
-with d raters gives d(d-1)/2 user pairs.  Two exact plans are used,
-chosen by counting the (materialized) matrix cells:
-
-- Small matrix: the cells are broadcast and joined to the cells
-  partitioned by entity, so every pair of an entity a forms, and its sums
-  complete, in the task holding a.  There is no pair shuffle, and a hot
-  business's pairs spread over the tasks of its raters.
-- Large matrix: a plain self-join on the business id would put all of a
-  hot business's pairs into one task, and AQE cannot see that skew because
-  the join *input* of that key is small.  So every group is split into
-  ``ceil(d / block_size)`` blocks by a hash of the member, and the join key
-  becomes (group, block i, block j) with i <= j.  Each join key pairs at
-  most ``block_size`` members with at most ``block_size`` others, and the
-  quadratic work of a hot group spreads over ``B(B+1)/2`` keys.
+The pair join is where a neighborhood method spends its time: a business with
+d raters gives d(d-1)/2 user pairs.  A plain self-join on the business id would
+put all of a hot business's pairs into one task, and AQE cannot see that skew,
+because the join *input* of that key is small.  So every group is split into
+``ceil(d / block_size)`` blocks by a hash of the member, and the join key
+becomes (group, block i, block j) with i <= j.  Each join key pairs at most
+``block_size`` members with at most ``block_size`` others, and the quadratic
+work of a hot group spreads over ``B(B+1)/2`` keys.
+
+Where only some entities need neighbors, only their pairs are formed.
 
 Nothing is sampled or capped: every pair is formed exactly once.
 """
@@ -179,7 +174,8 @@ def corated_pairs(
 class CodedGraph:
     """A similarity graph, possibly on dense integer codes of the ids.
 
-    ``edges`` has ``a`` < ``b``, ``n_corated`` and ``weight``.  When
+    ``edges`` has ``a``, ``b``, ``n_corated`` and ``weight``, with a < b unless
+    the graph was built both ways for some entities only.  When
     ``codes`` is set, ``a`` and ``b`` are int codes and ``codes`` maps the
     entity id to ``idx``; codes follow the binary order of the ids, so
     comparing codes compares ids.  Without ``codes`` the edges carry ids.
@@ -233,13 +229,15 @@ def coded_similarity(
     block_size: int = DEFAULT_BLOCK_SIZE,
     num_partitions: int | None = None,
     sources: DataFrame | None = None,
+    both_ways: bool = False,
 ) -> CodedGraph:
     """The Pearson similarity graph of one axis.
 
     With ``sources`` (a one-column DataFrame of entity ids), only the edges
     whose smaller end is a source are formed: exactly the edges a forward
     neighbor list of a source can use, with the same weights, and a subset
-    of the full pair work.
+    of the full pair work.  ``both_ways`` forms every edge of a source, from
+    the source ``a`` to the other end ``b``, whichever is smaller.
 
     Ids are replaced by dense int codes, pairs come from the blocked
     self-join (``block_pairs``), and partial sums are shuffled by one packed
@@ -265,7 +263,7 @@ def coded_similarity(
         left = coded.join(wanted_codes, "m", "left_semi")
         pairs = (
             cross_block_pairs(left, coded, "m", axis.via, block_size, num_partitions)
-            .where(F.col("m_l") < F.col("m_r"))
+            .where(F.col("m_l") != F.col("m_r") if both_ways else F.col("m_l") < F.col("m_r"))
             .select(
                 F.col("m_l").alias("m_a"),
                 F.col("m_r").alias("m_b"),
@@ -386,13 +384,20 @@ def neighbors(
     k: int = DEFAULT_K,
     block_size: int = DEFAULT_BLOCK_SIZE,
     sources: DataFrame | None = None,
+    few_sources: bool = False,
 ) -> DataFrame:
     """Similarity graph, oriented and cut to the top k per entity.
 
-    ``sources`` limits a forward graph to the neighbor lists of those
-    entities (exact for them); it is ignored for the symmetric direction.
+    ``sources`` limits the result to the neighbor lists of those entities,
+    which are the same as without it.  A forward graph always gains from that.
+    A symmetric one forms the pairs between two sources twice, so it is built
+    whole unless ``few_sources`` says that the sources are few among all.
     """
-    if direction != FORWARD:
+    if direction == SYMMETRIC:
+        if sources is not None and few_sources:
+            graph = coded_similarity(cells, axis, block_size, sources=sources, both_ways=True)
+            # Every edge already leads from a source to its neighbor.
+            return graph_neighbors(graph, FORWARD, k)
         sources = None
     graph = coded_similarity(cells, axis, block_size, sources=sources)
     return graph_neighbors(graph, direction, k)

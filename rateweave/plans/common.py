@@ -2,7 +2,8 @@
 
 A folder holds one parquet file per table, ``<folder>/<table>.parquet``:
 ``reviews`` (the review log), ``requests`` (pairs to score with the true
-rating when known), ``businesses`` (the catalog) and the raw line tables
+rating when known), ``live_requests`` (a few pairs to score at once),
+``businesses`` (the catalog) and the raw line tables
 ``train_lines``, ``request_lines`` and ``prediction_lines``.
 """
 
@@ -39,5 +40,10 @@ def load_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def load_live_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The few pairs to score at once, each under its own request id."""
+    return read_table(spark, base_dir, "live_requests").select("request_id", "user_id", "business_id")
+
+
 def load_businesses(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "businesses")

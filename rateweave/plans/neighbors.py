@@ -5,11 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rateweave.functions.expressions import ITEM_AXIS, USER_AXIS, Axis
-from rateweave.operators import approx, content
+from rateweave.operators import approx, content, recommendation
 from rateweave.operators import similarity as sim
 from rateweave.operators.neighborhood import neighbor_adjustments, predict_neighbors
 from rateweave.operators.ratings import item_means, matrix_cells, user_means
-from rateweave.plans.common import load_businesses, load_rating_log, load_requests
+from rateweave.plans.common import (
+    load_businesses,
+    load_live_requests,
+    load_rating_log,
+    load_requests,
+)
 from rateweave.plans.sql_common import (
     RATINGS_CTES,
     REQUEST_CTES,
@@ -127,6 +132,22 @@ def predict_item_cf_symmetric(spark: SparkSession, base_dir: str) -> DataFrame:
     return _predict(spark, base_dir, ITEM_AXIS, sim.SYMMETRIC)
 
 
+def predict_user_cf_symmetric_requested(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live requests scored by user-based neighbors, edges both ways, k = 5."""
+    return predict_neighbors(
+        load_rating_log(spark, base_dir),
+        load_live_requests(spark, base_dir),
+        USER_AXIS,
+        sim.SYMMETRIC,
+        few_requested=True,
+    ).select("request_id", "user_id", "business_id", "prediction")
+
+
+def recommend_businesses_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten unrated businesses each user would rate highest, item-based."""
+    return recommendation.recommend_businesses(load_rating_log(spark, base_dir))
+
+
 # Reference SQL stating the results of the queries above.
 
 CORATED_USER_PAIRS_SQL = with_ctes(RATINGS_CTES) + """
@@ -203,6 +224,40 @@ PREDICT_USER_CF_SYMMETRIC_SQL = _predict_sql("user", "symmetric")
 PREDICT_ITEM_CF_SQL = _predict_sql("item", "forward")
 PREDICT_ITEM_CF_SYMMETRIC_SQL = _predict_sql("item", "symmetric")
 
+PREDICT_USER_CF_SYMMETRIC_REQUESTED_SQL = with_ctes(
+    "requests AS (SELECT DISTINCT user_id, business_id, CAST(NULL AS DOUBLE) AS stars FROM live_requests)",
+    RATINGS_CTES,
+    REQUEST_CTES,
+    neighbor_prediction_ctes("user", "symmetric", "pred"),
+) + """
+SELECT l.request_id, l.user_id, l.business_id, p.prediction
+FROM live_requests l JOIN pred p
+  ON l.user_id IS NOT DISTINCT FROM p.user_id AND l.business_id IS NOT DISTINCT FROM p.business_id
+"""
+
+RECOMMEND_BUSINESSES_JOB_SQL = with_ctes(
+    RATINGS_CTES, similarity_ctes("business_id", "user_id", "g"), topk_ctes("g", "forward")
+) + """,
+candidates AS (
+  SELECT c.user_id, t.id AS business_id, CAST(count(*) AS INTEGER) AS n_used,
+         sum(t.weight * (c.stars - m.mean_stars)) / sum(abs(t.weight)) AS adjustment
+  FROM cells c
+  JOIN g_topk t ON t.neighbor_id = c.business_id
+  JOIN imeans m ON m.business_id = c.business_id
+  GROUP BY c.user_id, t.id
+),
+scored AS (
+  SELECT c.user_id, c.business_id, c.n_used, m.mean_stars + c.adjustment AS prediction
+  FROM candidates c JOIN imeans m ON m.business_id = c.business_id
+  WHERE NOT EXISTS (SELECT 1 FROM cells r WHERE r.user_id = c.user_id AND r.business_id = c.business_id)
+)
+SELECT user_id, business_id, CAST(rank AS INTEGER) AS rank, prediction, n_used FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY user_id ORDER BY round(prediction, 9) DESC, business_id) AS rank
+  FROM scored
+) WHERE rank <= 10
+"""
+
 
 def approx_user_neighbors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five most similar users per user, without pairing hot-business raters."""

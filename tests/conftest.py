@@ -10,7 +10,7 @@ import pytest
 
 from rateweave.session import build_session
 
-TABLES = ["reviews", "requests", "businesses", "train_lines", "request_lines", "prediction_lines"]
+TABLES = ["reviews", "requests", "businesses", "train_lines", "request_lines", "prediction_lines", "live_requests"]
 
 
 @pytest.fixture(scope="session")
