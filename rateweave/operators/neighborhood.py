@@ -27,6 +27,33 @@ from rateweave.operators.similarity import (
 )
 
 
+def requested_pairs(requests: DataFrame) -> DataFrame:
+    """Each requested (user, business) once, so repeated requests do no extra work."""
+    return (
+        requests.select("user_id", "business_id")
+        .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
+        .distinct()
+    )
+
+
+def neighbor_deviations(
+    pairs: DataFrame, lists: DataFrame, cells: DataFrame, means: DataFrame, axis: Axis
+) -> DataFrame:
+    """The neighbors that each pair can use, with their stars and their mean.
+
+    The chain is requested pair -> its entity's neighbor list -> the neighbor's
+    cell for the pair's other side -> the neighbor's mean.
+    """
+    neighbor = F.col(axis.entity).alias("neighbor_id")
+    neighbor_cells = cells.select(neighbor, axis.via, F.col("stars").alias("neighbor_stars"))
+    neighbor_means = means.select(neighbor, F.col("mean_stars").alias("neighbor_mean"))
+    return (
+        pairs.join(lists, axis.entity)
+        .join(neighbor_cells, ["neighbor_id", axis.via])
+        .join(neighbor_means, "neighbor_id")
+    )
+
+
 def neighbor_adjustments(
     requests: DataFrame,
     topk: DataFrame,
@@ -36,30 +63,11 @@ def neighbor_adjustments(
 ) -> DataFrame:
     """Weighted neighbor deviation per distinct requested (user, business).
 
-    Joins run on distinct request pairs, so repeated requests do no extra
-    work.  The chain is request pair -> its entity's top-k edges (at most k
-    rows per pair) -> the neighbor's cell for the pair's other side -> the
-    neighbor's mean.  Pairs without a usable neighbor get no row.  Columns:
-    ``user_id``, ``business_id``, ``n_used`` (int) and ``adjustment``.
+    Pairs without a usable neighbor get no row.  Columns: ``user_id``,
+    ``business_id``, ``n_used`` (int) and ``adjustment``.
     """
-    e, v = axis.entity, axis.via
-    pairs = (
-        requests.select("user_id", "business_id")
-        .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        .distinct()
-    )
-    edges = topk.select(e, "neighbor_id", "weight")
-    neighbor_cells = cells.select(
-        F.col(e).alias("neighbor_id"), v, F.col("stars").alias("neighbor_stars")
-    )
-    neighbor_means = means.select(
-        F.col(e).alias("neighbor_id"), F.col("mean_stars").alias("neighbor_mean")
-    )
-    used = (
-        pairs.join(edges, e)
-        .join(neighbor_cells, ["neighbor_id", v])
-        .join(neighbor_means, "neighbor_id")
-    )
+    lists = topk.select(axis.entity, "neighbor_id", "weight")
+    used = neighbor_deviations(requested_pairs(requests), lists, cells, means, axis)
     return used.groupBy("user_id", "business_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_used"),
         (
