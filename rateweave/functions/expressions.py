@@ -50,20 +50,21 @@ def first_value(value: str, *order: str) -> Column:
     return F.min(F.struct(*fields))["__value"]
 
 
-BILLION = 10**9
+def long_division(part: Column, whole: Column, steps: int = 4) -> Column:
+    """``part / whole`` of whole decimals, 0 <= part <= whole, correctly rounded.
 
-
-def exact_ratio(part: Column, whole: Column, billion: Column) -> Column:
-    """``part / whole`` of whole numbers, 0 <= part <= whole, cut off after 18 digits.
-
-    Long division in two steps of nine digits.  Equal fractions give the same
-    digits, whatever the size of their terms, and so the same double.  NULL
-    where a product does not fit the type of the terms.
+    Every step adds nine digits.  36 digits decide the rounding of any fraction
+    whose lowest terms are below 2^53, and equal fractions always give the same
+    digits.  NULL where a product has more than 38 digits.
     """
-    grown = F.try_multiply(part, billion)
-    rest = F.try_multiply(grown % whole, billion)
-    digits = F.call_function("div", grown, whole) * BILLION + F.call_function("div", rest, whole)
-    return digits.cast("double") / 1e18
+    billion = F.lit(10**9).cast("decimal(10,0)")
+    digits, rest = F.lit(0).cast("decimal(1,0)"), part
+    for _ in range(steps):
+        grown = F.try_multiply(rest, billion)
+        digits = (digits * billion + F.call_function("div", grown, whole)).cast("decimal(38,0)")
+        rest = grown % whole
+    # Reading the number as text rounds once, where a division would round again.
+    return F.concat(digits.cast("string"), F.lit(f"E-{9 * steps}")).cast("double")
 
 
 def pearson_weight(
@@ -72,12 +73,11 @@ def pearson_weight(
     """Pearson correlation of two co-rated vectors from their running sums.
 
     With c = n*sxy - sx*sy, vx = n*sxx - sx^2 and vy = n*syy - sy^2 the weight
-    is sign(c) * sqrt(c^2 / (vx * vy)).  For whole-number ratings all three are
-    exact, and the quotient is taken in whole numbers, so that weights equal in
-    exact arithmetic come out bit-equal and a zero numerator is detected
-    exactly.  Most pairs are small enough for 64-bit numbers; the others take
-    38-digit decimals, which hold up to some ten million co-ratings from 1 to 5.
-    Fractional ratings, and still larger pairs, use doubles.
+    is sign(c) * sqrt(c^2 / (vx * vy)).  For whole-number ratings all terms are
+    exact, so weights equal in exact arithmetic come out bit-equal and a zero
+    numerator is detected exactly.  Where the products pass 2^53, from some
+    5,000 co-ratings on, they are divided as decimals; those hold up to some
+    ten million co-ratings from 1 to 5.
 
     The result is NULL when there is no correlation (zero numerator, constant
     side, fewer than two co-ratings), and it is clipped to [-1, 1] against
@@ -87,23 +87,22 @@ def pearson_weight(
     c = nd * sxy - sx * sy
     vx = nd * sxx - sx * sx
     vy = nd * syy - sy * sy
-    exact = (c == F.rint(c)) & (vx == F.rint(vx)) & (vy == F.rint(vy)) & (F.greatest(vx, vy) < 2.0**53)
-
-    def quotient(kind: str, billion: Column) -> Column:
-        part, whole = c.cast(kind) * c.cast(kind), vx.cast(kind) * vy.cast(kind)
-        return exact_ratio(part, whole, billion)
-
     rounded = F.try_divide(c * c, vx * vy)
-    ratio = (
-        F.when(exact & (vx * vy < 9e9), quotient("bigint", F.lit(BILLION).cast("bigint")))
-        .when(exact, F.coalesce(quotient("decimal(19,0)", F.lit(BILLION).cast("decimal(10,0)")), rounded))
-        .otherwise(rounded)
-    )
-    weight = F.signum(c) * F.sqrt(ratio)
+    weight = F.signum(c) * F.sqrt(F.when(vx * vy < 2.0**53, rounded).otherwise(_ratio_of_large(c, vx, vy, rounded)))
     clipped = F.least(F.greatest(weight, F.lit(-1.0)), F.lit(1.0))
     return F.when((c != 0) & (vx > 0) & (vy > 0), clipped)
 
 
+def _ratio_of_large(c: Column, vx: Column, vy: Column, rounded: Column) -> Column:
+    """c^2 / (vx * vy) where the products are too large to be exact as doubles."""
+
+    def exact(terms: Column) -> Column:
+        c, vx, vy = (terms[i].cast("decimal(19,0)") for i in range(3))
+        return F.coalesce(long_division(c * c, vx * vy), terms[3])
+
+    return F.element_at(F.transform(F.array(F.array(c, vx, vy, rounded)), exact), 1)
+
+
 @dataclass(frozen=True)
 class Axis:
     """Which side of the rating matrix a neighborhood method compares.
