@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateweave.operators.encoding import business_index, encode_ratings, user_index
 from rateweave.operators.ratings import item_means, user_means
 from rateweave.operators.requests import DEFAULT_RATING, attach_means
+from rateweave.operators.similarity import materialize
 from rateweave.session import checkpoint_root
 
 # Factorization settings: rank, alternating iterations, regularization.
@@ -40,6 +41,27 @@ class FactorModel:
     item_factors: DataFrame  # business_id, factors array<double>
 
 
+def _fit(
+    encoded: DataFrame, rank: int, max_iter: int, reg_param: float, seed: int, num_blocks: int
+) -> ALSModel:
+    als = ALS(
+        rank=rank,
+        maxIter=max_iter,
+        regParam=reg_param,
+        userCol="user_idx",
+        itemCol="business_idx",
+        ratingCol="stars",
+        implicitPrefs=False,
+        nonnegative=False,
+        seed=seed,
+        numUserBlocks=num_blocks,
+        numItemBlocks=num_blocks,
+        checkpointInterval=5,
+        coldStartStrategy="drop",
+    )
+    return als.fit(encoded)
+
+
 def fit_als(
     ratings: DataFrame,
     rank: int = RANK,
@@ -64,23 +86,7 @@ def fit_als(
         ratings = ratings.checkpoint(eager=True)
     users = user_index(ratings)
     items = business_index(ratings)
-    encoded = encode_ratings(ratings, users, items)
-    als = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg_param,
-        userCol="user_idx",
-        itemCol="business_idx",
-        ratingCol="stars",
-        implicitPrefs=False,
-        nonnegative=False,
-        seed=seed,
-        numUserBlocks=num_blocks,
-        numItemBlocks=num_blocks,
-        checkpointInterval=5,
-        coldStartStrategy="drop",
-    )
-    model = als.fit(encoded)
+    model = _fit(encode_ratings(ratings, users, items), rank, max_iter, reg_param, seed, num_blocks)
     as_double = F.transform("features", lambda v: v.cast("double")).alias("factors")
     uf = model.userFactors.select(F.col("id").alias("idx"), as_double).join(
         users, "idx"
@@ -105,7 +111,7 @@ def factor_table(model: FactorModel) -> DataFrame:
 def dot(a: str, b: str) -> "F.Column":
     """Dot product of two equal-length double arrays."""
     return F.aggregate(
-        F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda acc, v: acc + v
+        F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda acc, v: acc + v
     )
 
 
@@ -168,3 +174,39 @@ def predict_als(
         source.alias("source"),
         (u & b).alias("warm"),
     )
+
+
+def tune_als(
+    ratings: DataFrame,
+    requests: DataFrame,
+    ranks: tuple[int, ...] = (4, 8, 16),
+    reg_params: tuple[float, ...] = (0.05, 0.2, 0.8),
+) -> DataFrame:
+    """Accuracy of the factorization for each rank and regularization.
+
+    The ratings are encoded once for all fits.  Requests with a known rating
+    whose user and business have ratings are the validation rows; if there are
+    none, ``rmse`` is NULL and no combination is best.  Fits repeated with one
+    seed may differ in the last digits, so ``rmse`` is rounded to six.  Equal
+    ones favour the smaller rank, then the stronger regularization.
+    """
+    ratings = materialize(ratings.select("user_id", "business_id", "stars"))
+    users, items = user_index(ratings), business_index(ratings)
+    encoded = materialize(encode_ratings(ratings, users, items))
+    known = requests.where(F.col("stars").isNotNull() & ~F.isnan("stars"))
+    validation = materialize(encode_ratings(known, users, items))
+
+    def error(rank: int, reg: float) -> tuple[int, float | None]:
+        model = _fit(encoded, rank, MAX_ITER, reg, SEED, NUM_BLOCKS)
+        u = model.userFactors.select(F.col("id").alias("user_idx"), F.col("features").alias("uf"))
+        b = model.itemFactors.select(F.col("id").alias("business_idx"), F.col("features").alias("bf"))
+        miss = F.col("stars") - dot("uf", "bf")
+        scored = validation.join(u, "user_idx").join(b, "business_idx")
+        return tuple(scored.agg(F.count(F.lit(1)), F.round(F.sqrt(F.avg(miss * miss)), 6)).first())
+
+    found = [(rank, reg, *error(rank, reg)) for rank in ranks for reg in reg_params]
+    rated = [f for f in found if f[2]]
+    best = min(rated, key=lambda f: (f[3], f[0], -f[1]), default=None)
+    return ratings.sparkSession.createDataFrame(
+        [(*f, f is best) for f in found], "rank int, reg double, n bigint, rmse double, is_best boolean"
+    )

@@ -63,6 +63,11 @@ def rmse_als(spark: SparkSession, base_dir: str) -> DataFrame:
     return rmse_summary(preds, F.col("warm"))
 
 
+def tune_als_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the factorization for nine ranks and regularizations."""
+    return als.tune_als(load_ratings(spark, base_dir), load_requests(spark, base_dir))
+
+
 # Reference SQL stating the results of the queries above (learned values
 # have no SQL; only the exact parts do).
 

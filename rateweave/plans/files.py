@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rateweave.operators.evaluation import latest_per_pair, score_predictions
+from rateweave.operators.evaluation import latest_per_pair, score_predictions, score_runs
 from rateweave.operators.ratings import rating_matrix
-from rateweave.plans.common import load_requests
-from rateweave.plans.jobs import predict_and_write
+from rateweave.plans.common import load_rating_log, load_requests
+from rateweave.plans.jobs import complete_predictions, predict_and_write
+from rateweave.plans.sql_common import (
+    RATINGS_CTES,
+    REQUEST_CTES,
+    neighbor_prediction_ctes,
+    with_ctes,
+)
 from rateweave.session import scratch_path
 from rateweave.sources import lines as ln
 from rateweave.sources.reviews import read_table
@@ -73,6 +79,21 @@ def score_prediction_file(spark: SparkSession, base_dir: str) -> DataFrame:
     return score_predictions(load_requests(spark, base_dir), latest)
 
 
+def score_prediction_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of every run appended to the prediction files."""
+    return score_runs(load_requests(spark, base_dir), ln.prediction_runs(_predictions(spark, base_dir)))
+
+
+def complete_predictions_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Earlier output completed by predictions for the requested pairs it lacks."""
+    return complete_predictions(
+        load_rating_log(spark, base_dir),
+        load_requests(spark, base_dir),
+        latest_predictions(spark, base_dir),
+        scratch_path(spark, "completed"),
+    )
+
+
 def training_file_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """One current rating per pair from training files: the last line wins."""
     ratings = ln.training_ratings(ln.parse_training_lines(_train(spark, base_dir)))
@@ -198,8 +219,6 @@ FROM parsed WHERE reason IS NULL GROUP BY user_id, business_id
 def _job_sql(axis: str) -> str:
     # The neighborhood SQL reads views named ratings/requests; here they come
     # from the parsed lines.
-    from rateweave.plans.sql_common import neighbor_prediction_ctes
-
     entity = "user" if axis == "user" else "item"
     return "WITH " + _training_ctes() + """,
 ratings AS (
@@ -239,3 +258,47 @@ SELECT user_id, business_id, prediction FROM pred
 USER_CF_PREDICT_JOB_SQL = _job_sql("user")
 ITEM_CF_PREDICT_JOB_SQL = _job_sql("item")
 
+
+SCORE_PREDICTION_RUNS_SQL = f"""
+WITH numbered AS (
+  SELECT file, line_no, value, string_split(value, ',') AS f,
+         CAST(count(*) FILTER (WHERE string_split(value, ',')[1] = 'user_id')
+           OVER (PARTITION BY file ORDER BY line_no) AS INTEGER) AS run
+  FROM prediction_lines
+),
+parsed AS (
+  SELECT file, run, line_no, f[1] AS user_id, f[2] AS business_id, {_num('f[3]')} AS prediction
+  FROM numbered WHERE f[1] <> 'user_id' AND len(f) >= 3
+),
+last AS (
+  SELECT file, run, user_id, business_id, max({{'l': line_no, 'p': prediction}}).p AS prediction
+  FROM parsed WHERE prediction IS NOT NULL GROUP BY ALL
+),
+scored AS (
+  SELECT l.file, l.run, count(*) AS n, sqrt(avg((r.stars - l.prediction) * (r.stars - l.prediction))) AS rmse
+  FROM last l JOIN requests r ON r.user_id = l.user_id AND r.business_id = l.business_id
+  WHERE r.stars IS NOT NULL AND NOT isnan(r.stars) GROUP BY ALL
+)
+SELECT l.file, l.run, count(*) AS n_pairs, coalesce(any_value(s.n), 0) AS n, any_value(s.rmse) AS rmse
+FROM last l LEFT JOIN scored s ON s.file = l.file AND s.run = l.run GROUP BY l.file, l.run
+"""
+
+COMPLETE_PREDICTIONS_JOB_SQL = (
+    with_ctes(
+        f"earlier AS ({LATEST_PREDICTIONS_SQL})",
+        RATINGS_CTES,
+        """
+missing AS (
+  SELECT DISTINCT user_id, business_id, CAST(NULL AS DOUBLE) AS stars FROM requests r
+  WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND user_id <> 'user_id'
+    AND NOT regexp_matches(user_id || business_id, '[,\\r\\n]')
+    AND NOT EXISTS (SELECT 1 FROM earlier e WHERE e.user_id = r.user_id AND e.business_id = r.business_id)
+)""",
+        REQUEST_CTES.replace("FROM requests", "FROM missing"),
+        neighbor_prediction_ctes("user", "forward", "pred"),
+    )
+    + """
+SELECT user_id, business_id, prediction, false AS is_new FROM earlier
+UNION ALL SELECT user_id, business_id, prediction, true FROM pred
+"""
+)

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from rateweave.functions.expressions import ITEM_AXIS, USER_AXIS
 from rateweave.operators.als import predict_als
-from rateweave.operators.neighborhood import predict_neighbors
+from rateweave.operators.evaluation import latest_per_pair
+from rateweave.operators.neighborhood import predict_neighbors, requested_pairs
 from rateweave.operators.similarity import DEFAULT_K, FORWARD, materialize
 from rateweave.sources import lines as ln
 from rateweave.sources.sinks import write_predictions
@@ -86,6 +87,50 @@ def predict_and_write(
     return predictions
 
 
+def is_writable() -> "F.Column":
+    """Whether a (user, business) pair can be read back from its prediction line."""
+    breaks = F.lit(r"[,\r\n]")
+    return (
+        (F.col("user_id") != "user_id")
+        & ~F.regexp_like("user_id", breaks)
+        & ~F.regexp_like("business_id", breaks)
+    )
+
+
+def complete_predictions(
+    ratings: DataFrame, requests: DataFrame, earlier: DataFrame, out_path: str
+) -> DataFrame:
+    """Predict the requested pairs that earlier output lacks, as one more run.
+
+    ``earlier`` has one prediction per pair.  Only the missing pairs are
+    predicted, by user-based neighbors with forward edges, and written to
+    ``out_path`` beside the runs that are there.  Pairs that a line cannot hold
+    go to that run's quarantine.  If no pair is missing, nothing is written.
+
+    Returns the completed output, with ``is_new`` for the pairs added.
+    """
+    earlier = earlier.select("user_id", "business_id", "prediction")
+    missing = materialize(
+        requested_pairs(requests).join(earlier, ["user_id", "business_id"], "left_anti")
+    )
+    if missing.isEmpty():
+        return earlier.withColumn("is_new", F.lit(False))
+    predicted = predict_neighbors(ratings, missing.where(is_writable()), USER_AXIS, FORWARD)
+    added = materialize(predicted.select("user_id", "business_id", "prediction"))
+    write_predictions(added, out_path, "append", missing.where(~is_writable()))
+    return earlier.withColumn("is_new", F.lit(False)).unionByName(
+        added.withColumn("is_new", F.lit(True))
+    )
+
+
+def complete_run(spark: SparkSession, train_path: str, request_path: str, out_path: str) -> DataFrame:
+    """``complete_predictions`` for text files and the prediction folder of earlier runs."""
+    earlier = latest_per_pair(ln.read_predictions(spark, out_path), "file", "line_no")
+    ratings = materialize(ln.read_ratings(spark, train_path))
+    # The new run goes into the folder that the earlier ones are read from.
+    return complete_predictions(ratings, ln.read_pairs(spark, request_path), materialize(earlier), out_path)
+
+
 def run_job(
     spark: SparkSession,
     train_path: str,

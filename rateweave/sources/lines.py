@@ -146,7 +146,7 @@ def quarantine_request_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parsed_predictions(lines: DataFrame) -> DataFrame:
+def _parsed_predictions(lines: DataFrame, *more: Column) -> DataFrame:
     fields = split_fields(F.col("value"))
     prediction = decimal_or_null(_field(fields, 2))
     reason = F.when(is_blank(F.col("value")), F.lit("blank")).when(
@@ -160,6 +160,7 @@ def _parsed_predictions(lines: DataFrame) -> DataFrame:
         _field(fields, 1).alias("business_id"),
         prediction.alias("prediction"),
         reason.alias("reason"),
+        *more,
     )
 
 
@@ -176,6 +177,34 @@ def read_prediction_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Lines numbered together when runs are counted; a longer file takes several tasks.
+LINES_PER_CHUNK = 1 << 17
+
+
+def prediction_runs(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Prediction rows with the ``run`` of their file that wrote them.
+
+    Each appended run starts with a header copy, so a line's run is the number
+    of copies before it.  They are counted per chunk of a file first; a line
+    then only needs those of its own chunk.
+    """
+    header = _field(split_fields(F.col("value")), 0) == F.lit("user_id")
+    chunked = lines.withColumn("chunk", F.floor(F.col("line_no") / lines_per_chunk))
+    earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = (
+        chunked.groupBy("file", "chunk")
+        .agg(F.count_if(header).alias("n"))
+        .select("file", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    )
+    within = F.count_if(header).over(Window.partitionBy("file", "chunk").orderBy("line_no"))
+    numbered = chunked.withColumn("within", within).join(before, ["file", "chunk"])
+    return (
+        _parsed_predictions(numbered, (F.col("before") + F.col("within")).cast("int").alias("run"))
+        .where(F.col("reason").isNull())
+        .select("file", "run", "line_no", "user_id", "business_id", "prediction")
+    )
+
+
 def quarantine_prediction_lines(lines: DataFrame) -> DataFrame:
     """Prediction lines that are not headers and cannot be parsed."""
     return (

@@ -45,6 +45,31 @@ def _write_csv(predictions: DataFrame, path: str) -> None:
     )
 
 
+def publish(fs, make_path, staging, target, mode: str) -> None:
+    """Make a finished run visible under ``target`` by renaming its folder.
+
+    If another run creates the target at the last moment, the rename puts this
+    one inside it under its hidden name; it is then given a visible one, or
+    taken back where an existing target is refused.
+    """
+    run = make_path(target, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    if fs.exists(target):
+        if mode != "append":
+            raise FileExistsError(f"output folder already exists: {target}")
+        place = run
+    else:
+        place = target
+    if not fs.rename(staging, place):
+        raise IOError(f"could not move output into {target}")
+    hidden = make_path(place, staging.getName())
+    if fs.exists(hidden):
+        if mode != "append":
+            fs.delete(hidden, True)
+            raise FileExistsError(f"output folder was created by another run: {target}")
+        if not fs.rename(hidden, run):
+            raise IOError(f"could not move output into {target}")
+
+
 def write_predictions(
     df: DataFrame, path: str, mode: str = "errorifexists", quarantined: DataFrame | None = None
 ) -> None:
@@ -61,22 +86,14 @@ def write_predictions(
     target = make_path(path)
     fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def refuse_existing() -> None:
-        if mode != "append" and fs.exists(target):
-            raise FileExistsError(f"output folder already exists: {path}")
-
-    refuse_existing()
+    if mode != "append" and fs.exists(target):
+        raise FileExistsError(f"output folder already exists: {path}")
     staging = make_path(target.getParent(), f".{target.getName()}.staging-{uuid.uuid4().hex}")
     try:
         _write_csv(df, staging.toString())
         if quarantined is not None:
             quarantined.write.parquet(f"{staging.toString()}/{QUARANTINE_FOLDER}")
-        refuse_existing()
-        place = target
-        if fs.exists(target):
-            place = make_path(target, f"run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
-        if not fs.rename(staging, place):
-            raise IOError(f"could not move output into {path}")
+        publish(fs, make_path, staging, target, mode)
     finally:
         if fs.exists(staging):
             fs.delete(staging, True)
