@@ -89,3 +89,10 @@ def rating_log(clean: DataFrame) -> DataFrame:
     return clean.select(
         "user_id", "business_id", "stars", F.col("log_offset").alias("seq")
     )
+
+
+def dated_rating_log(reviews: DataFrame) -> DataFrame:
+    """The rating log with the calendar year (UTC) in which each review was written."""
+    created = F.to_utc_timestamp("created_at", F.current_timezone())
+    rows = reviews.select(*RATING_COLUMNS, F.year(created).alias("year")).where(is_rating()).distinct()
+    return rows.select("user_id", "business_id", "stars", F.col("log_offset").alias("seq"), "year")
