@@ -8,8 +8,9 @@ places of the shared word rule out most meetings, and the full sets decide
 the rest.
 
 Lines of which there are many near copies would all meet each other.  So each
-line is first compared with the earliest line that shares one of its rarest
-words.  Only lines that this does not settle are looked up among all others.
+line is first compared with the earliest line that has one of its first words,
+for each of them.  Only lines that this does not settle are looked up among all
+others.
 """
 
 from __future__ import annotations
@@ -33,9 +34,9 @@ from rateweave.llm.common import (
 # Groups only order words, they never join different ones.
 GROUP_BITS = 20
 
-# A line is compared with the earliest line of each of its so many rarest
-# words.  Two lines that differ in one word share one of two.
-LEADING_WORDS = 2
+# A set's sketch has a bit for each word, in so many longs.  It tells lines that
+# share a long passage from similar ones before they meet.
+SKETCH = ["bits0", "bits1", "bits2", "bits3"]
 
 
 def _group(word_hash: Column) -> Column:
@@ -70,18 +71,18 @@ def word_set(line: Column, ranks: Column) -> Column:
 
 
 def sketch(words: Column) -> Column:
-    """Two longs with a bit for each word of a set, for even and for odd numbers."""
+    """A bit for each word of a set, by its last eight bits."""
 
-    def bits(odd: int) -> Column:
-        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(1)) == odd)
+    def bits(part: int) -> Column:
+        own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(len(SKETCH) - 1)) == part)
         return F.aggregate(own, F.lit(0).cast("long"), lambda all_bits, w: all_bits.bitwiseOR(bit_of(w)))
 
-    return F.struct(bits(0).alias("even"), bits(1).alias("odd"))
+    return F.struct(*[bits(i).alias(name) for i, name in enumerate(SKETCH)])
 
 
 def _missing(a: Column, b: Column) -> Column:
     """At least so many words of set ``a`` are not in ``b``, by their sketches."""
-    return sum(F.bit_count(a[half].bitwiseAND(F.bitwise_not(b[half]))) for half in ("even", "odd"))
+    return sum(F.bit_count(a[part].bitwiseAND(F.bitwise_not(b[part]))) for part in SKETCH)
 
 
 def _needed(a: Column, b: Column, similarity: float) -> Column:
@@ -122,13 +123,8 @@ def _sketches_fit(a: Column, b: Column, size_a: Column, size_b: Column, similari
 
 
 def pairs_with_earliest(lines: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) in which b is the earliest set with one of the rarest words of a.
-
-    There are at most ``LEADING_WORDS`` pairs for each set.
-    """
-    leading = lines.select(
-        "key", "number", "set", "size", "sketch", F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word")
-    )
+    """Pairs (a, b) in which b is the earliest set with one of the first words of a."""
+    leading = lines.select("key", "number", "set", "size", "sketch", F.explode("prefix").alias("word"))
     earliest = (
         leading.groupBy("word")
         .agg(
@@ -157,7 +153,7 @@ def _looked_up(lines: DataFrame) -> DataFrame:
         .select("word", "set", "sketch.*", _pack(F.col("size"), F.col("place"), F.col("end")).alias("about"))
         .repartition("word")
         .distinct()
-        .select("word", "set", F.struct("even", "odd").alias("sketch"), *_unpack(F.col("about")))
+        .select("word", "set", F.struct(*SKETCH).alias("sketch"), *_unpack(F.col("about")))
     )
 
 
