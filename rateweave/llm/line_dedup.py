@@ -122,13 +122,13 @@ def _sketches_fit(a: Column, b: Column, size_a: Column, size_b: Column, similari
     )
 
 
-def pairs_with_earliest(lines: DataFrame, similarity: float) -> DataFrame:
+def pairs_with_earliest(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) in which b is the earliest set with one of the first words of a."""
-    leading = lines.select("key", "number", "set", "size", "sketch", F.explode("prefix").alias("word"))
+    leading = sets.select("first", "set", "size", "sketch", F.explode("prefix").alias("word"))
     earliest = (
         leading.groupBy("word")
         .agg(
-            F.min(F.struct("key", "number", "set", "size", "sketch")).alias("b"),
+            F.min(F.struct("first", "set", "size", "sketch")).alias("b"),
             (F.min("set") < F.max("set")).alias("shared"),
         )
         .where("shared")
@@ -143,26 +143,24 @@ def pairs_with_earliest(lines: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _looked_up(lines: DataFrame) -> DataFrame:
-    """One row for each set and word of its prefix, gathered by word."""
+def _looked_up(sets: DataFrame) -> DataFrame:
+    """One row for each set and word of its prefix."""
     end = F.shiftright(F.element_at("prefix", -1), 64 - GROUP_BITS) + (1 << (GROUP_BITS - 1))
-    return (
-        lines.select(
-            "set", "size", "sketch", end.alias("end"), F.posexplode("prefix").alias("place", "word")
-        )
-        .select("word", "set", "sketch.*", _pack(F.col("size"), F.col("place"), F.col("end")).alias("about"))
-        .repartition("word")
-        .distinct()
-        .select("word", "set", F.struct(*SKETCH).alias("sketch"), *_unpack(F.col("about")))
+    about = _pack(F.col("size"), F.col("place"), F.col("end"))
+    rows = sets.select(
+        "set", F.col("first.key.id").alias("id"), "size", "sketch", end.alias("end"),
+        F.posexplode("prefix").alias("place", "word"),
     )
+    packed = rows.select("word", "set", "id", "sketch", about.alias("about")).repartition("word")
+    return packed.select("word", "set", "id", "sketch", *_unpack(F.col("about")))
 
 
-def similar_sets(lines: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
+def similar_sets(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of different word sets that may be similar, each once.
 
-    Both lines tables have set (a hash), size, sketch and prefix (its first
-    words).  Pairs within ``settled`` are left out.  Passing the filters is
-    necessary, not sufficient.
+    Both tables have set (a hash), its first place, size, sketch and prefix (its
+    first words).  ``settled`` sets are known to go, so they only matter where
+    they come before another.  Passing the filters is necessary, not sufficient.
     """
     size_a, size_b = F.col("a.size"), F.col("b.size")
     place_a, place_b = F.col("a.place"), F.col("b.place")
@@ -193,10 +191,11 @@ def similar_sets(lines: DataFrame, settled: DataFrame, similarity: float) -> Dat
             )
         )
 
-    met = _looked_up(lines)
+    met = _looked_up(sets)
+    not_later = ~F.coalesce(F.col("b.id") > F.col("a.id"), F.lit(False))
     return (
         meetings(met, met, F.col("b.set") < F.col("a.set"))
-        .unionByName(meetings(met, _looked_up(settled), F.col("b.set") != F.col("a.set")))
+        .unionByName(meetings(met, _looked_up(settled), not_later))
         .groupBy("a", "b", "needed", "meetings")
         .agg(F.count("*").alias("n"), F.max("reach").alias("reach"))
         .where("n >= meetings and reach >= needed")
@@ -209,7 +208,7 @@ def later_of_similar(
 ) -> DataFrame:
     """The sets that come later in a pair whose words are similar indeed."""
     asked = write_and_read(
-        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets, "set"), "asked"
+        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first"), "set"), "asked"
     )
     # Only the lines in question are shuffled, not the texts around them.
     table = bit_table(asked.select(F.xxhash64("first").alias("hash")), KEY_TABLE_LONGS)
@@ -259,12 +258,14 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
         ),
         "lines",
     )
-    place = F.struct("key", "number")
-    sets = write_and_read(lines.groupBy("set").agg(F.min(place).alias("first")), "sets")
+    # The rest depends on the set alone.
+    rest = [F.any_value(c).alias(c) for c in ("size", "sketch", "prefix")]
+    first = F.min(F.struct("key", "number")).alias("first")
+    sets = write_and_read(lines.groupBy("set").agg(first, *rest), "sets")
 
-    pairs = write_and_read(pairs_with_earliest(lines, similarity), "pairs")
+    pairs = write_and_read(pairs_with_earliest(sets, similarity), "pairs")
     settled = later_of_similar(docs, text, sets, pairs, similarity)
-    maybe_settled, others = split_by_key(lines, settled, "set")
+    maybe_settled, others = split_by_key(sets, settled, "set")
     unsettled = others.unionByName(maybe_settled.join(settled, "set", "left_anti"))
     pairs = write_and_read(
         similar_sets(unsettled, maybe_settled.join(settled, "set", "left_semi"), similarity), "pairs"
@@ -274,7 +275,7 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     repeats = settled.unionByName(found).distinct().withColumn("repeats", F.lit(True))
     return write_and_read(
         lines.select("key", "number", "set")
-        .join(sets.join(repeats, "set", "left"), "set")
+        .join(sets.select("set", "first").join(repeats, "set", "left"), "set")
         .where(F.col("repeats") | (F.struct("key", "number") != F.col("first")))
         .groupBy("key")
         .agg(F.collect_set("number").alias("numbers")),
