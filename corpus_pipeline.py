@@ -26,11 +26,13 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut lines that resemble an earlier line, and drop documents that lose all words."""
-    cut = line_dedup.remove_repeated_lines(docs)
+    # Columns that are named like those the operator adds wait under another name.
+    waiting = {c: f"__{c}" for c in ("n_lines", "n_removed") if c in docs.columns}
+    cut = line_dedup.remove_repeated_lines(docs.withColumnsRenamed(waiting))
     left = cut.where((F.col("n_removed") == 0) | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]")))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast("long"))
-    return left.select(docs.columns)
+    return left.select(*[F.col(waiting.get(c, c)).alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
