@@ -22,6 +22,10 @@ from pyspark.sql.types import LongType
 from rateweave.llm.common import materialize
 
 
+# The rates of up to so many sources are sent to all executors, some ten megabytes.
+MAX_BROADCAST_SOURCES = 100_000
+
+
 def poisson_quantile(uniform: np.ndarray, mean: float) -> np.ndarray:
     """The Poisson counts at the given quantiles (each in [0, 1))."""
     if not mean > 0:
@@ -86,10 +90,13 @@ def mix_sources(
     times none.  Rows of equal id draw the same count.  The order is random
     over the whole corpus and the same for the same seed.
     """
-    rates = repetition_rates(docs, source, targets, power)
-    row, order = "__repetition", "__order"
-    drawn = docs.join(rates, F.col(source).eqNullSafe(F.col("mixed_source"))).withColumn(
-        row, _draw(_uniform(F.lit(seed), F.col(doc_id).cast("string")), F.col("rate"))
+    row, order, mixed, rate = "__repetition", "__order", "__mixed_source", "__rate"
+    rates = materialize(repetition_rates(docs, source, targets, power).toDF(mixed, rate))
+    if rates.count() <= MAX_BROADCAST_SOURCES:
+        # Texts then stay where they are until the final shuffle.
+        rates = F.broadcast(rates)
+    drawn = docs.join(rates, F.col(source).eqNullSafe(F.col(mixed))).withColumn(
+        row, _draw(_uniform(F.lit(seed), F.col(doc_id).cast("string")), F.col(rate))
     )
     return (
         drawn.where(F.col(row) > 0)
