@@ -8,9 +8,8 @@ places of the shared word rule out most meetings, and the full sets decide
 the rest.
 
 Lines of which there are many near copies would all meet each other.  So each
-line is first compared with the earliest line that has one of its first words,
-for each of them.  Only lines that this does not settle are looked up among all
-others.
+line is first compared with the earliest line that shares one of its rarest
+words.  Only lines that this does not settle are looked up among all others.
 """
 
 from __future__ import annotations
@@ -36,7 +35,11 @@ GROUP_BITS = 20
 
 # A set's sketch has a bit for each word, in so many longs.  It tells lines that
 # share a long passage from similar ones before they meet.
-SKETCH = ["bits0", "bits1", "bits2", "bits3"]
+SKETCH = ["bits0", "bits1"]
+
+# A line is compared with the earliest line of each of its so many rarest words.
+# More settle more lines, but every one is shuffled.
+LEADING_WORDS = 3
 
 
 def _group(word_hash: Column) -> Column:
@@ -71,7 +74,7 @@ def word_set(line: Column, ranks: Column) -> Column:
 
 
 def sketch(words: Column) -> Column:
-    """A bit for each word of a set, by its last eight bits."""
+    """A bit for each word of a set, by the last bits of its number."""
 
     def bits(part: int) -> Column:
         own = F.filter(words, lambda w: F.shiftright(w, 6).bitwiseAND(F.lit(len(SKETCH) - 1)) == part)
@@ -123,8 +126,10 @@ def _sketches_fit(a: Column, b: Column, size_a: Column, size_b: Column, similari
 
 
 def pairs_with_earliest(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) in which b is the earliest set with one of the first words of a."""
-    leading = sets.select("first", "set", "size", "sketch", F.explode("prefix").alias("word"))
+    """Pairs (a, b) in which b is the earliest set with one of the rarest words of a."""
+    leading = sets.select(
+        "first", "set", "size", "sketch", F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word")
+    )
     earliest = (
         leading.groupBy("word")
         .agg(
@@ -151,8 +156,8 @@ def _looked_up(sets: DataFrame) -> DataFrame:
         "set", F.col("first.key.id").alias("id"), "size", "sketch", end.alias("end"),
         F.posexplode("prefix").alias("place", "word"),
     )
-    packed = rows.select("word", "set", "id", "sketch", about.alias("about")).repartition("word")
-    return packed.select("word", "set", "id", "sketch", *_unpack(F.col("about")))
+    packed = rows.select("word", "set", "id", "sketch.*", about.alias("about")).repartition("word")
+    return packed.select("word", "set", "id", F.struct(*SKETCH).alias("sketch"), *_unpack(F.col("about")))
 
 
 def similar_sets(sets: DataFrame, settled: DataFrame, similarity: float) -> DataFrame:
@@ -208,7 +213,10 @@ def later_of_similar(
 ) -> DataFrame:
     """The sets that come later in a pair whose words are similar indeed."""
     asked = write_and_read(
-        pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "first"), "set"), "asked"
+        pairs.select(F.explode(F.array("a", "b")).alias("set"))
+        .distinct()
+        .join(sets.select("set", "first"), "set"),
+        "asked",
     )
     # Only the lines in question are shuffled, not the texts around them.
     table = bit_table(asked.select(F.xxhash64("first").alias("hash")), KEY_TABLE_LONGS)
