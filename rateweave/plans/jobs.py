@@ -36,21 +36,21 @@ def check_method(method: int) -> int:
     return method
 
 
-def predict_from_lines(
-    train_lines: DataFrame,
-    request_lines: DataFrame,
+def predict(
+    ratings: DataFrame,
+    requests: DataFrame,
     method: int,
     k: int = DEFAULT_K,
     direction: str = FORWARD,
 ) -> DataFrame:
-    """Predictions for every well-formed request line.
+    """Predictions for every requested pair from a rating log.
 
     Returns ``user_id``, ``business_id`` (as given) and ``prediction``.
     """
     check_method(method)
     # The methods read the ratings several times; the lines are parsed once.
-    ratings = materialize(ln.training_ratings(ln.parse_training_lines(train_lines)))
-    requests = ln.parse_request_lines(request_lines).select("user_id", "business_id")
+    ratings = materialize(ratings)
+    requests = requests.select("user_id", "business_id")
     if method == 1:
         out = predict_als(ratings, requests)
     else:
@@ -59,12 +59,29 @@ def predict_from_lines(
     return out.select("user_id", "business_id", "prediction")
 
 
-def quarantine(train_lines: DataFrame, request_lines: DataFrame) -> DataFrame:
+def predict_from_lines(
+    train_lines: DataFrame,
+    request_lines: DataFrame,
+    method: int,
+    k: int = DEFAULT_K,
+    direction: str = FORWARD,
+) -> DataFrame:
+    """``predict`` for every well-formed request line."""
+    ratings = ln.training_ratings(ln.parse_training_lines(train_lines))
+    return predict(ratings, ln.parse_request_lines(request_lines), method, k, direction)
+
+
+def quarantine(
+    train_lines: DataFrame,
+    request_lines: DataFrame,
+    train_header: str | None = None,
+    request_header: str | None = None,
+) -> DataFrame:
     """Malformed training and request lines with their reasons."""
-    return ln.quarantine_training_lines(train_lines).select(
+    return ln.quarantine_training_lines(train_lines, train_header).select(
         F.lit("training").alias("input"), "*"
     ).unionByName(
-        ln.quarantine_request_lines(request_lines).select(
+        ln.quarantine_request_lines(request_lines, request_header).select(
             F.lit("requests").alias("input"), "*"
         )
     )
@@ -141,12 +158,20 @@ def run_job(
 ) -> DataFrame:
     """``predict_and_write`` for text files.
 
-    The method is checked before anything is read or written.
+    The method is checked before anything is read or written.  Only malformed
+    lines are numbered, for the quarantine.
     """
     check_method(method)
-    return predict_and_write(
-        ln.read_lines(spark, train_path), ln.read_lines(spark, request_path), method, out_path, mode
+    ratings, requests = ln.read_ratings(spark, train_path), ln.read_pairs(spark, request_path)
+    predictions = materialize(predict(ratings, requests, method))
+    malformed = quarantine(
+        ln.read_lines(spark, train_path),
+        ln.read_lines(spark, request_path),
+        ln.first_line(spark, train_path),
+        ln.first_line(spark, request_path),
     )
+    write_predictions(predictions, out_path, mode, malformed)
+    return predictions
 
 
 def main(argv: list[str] | None = None) -> None:

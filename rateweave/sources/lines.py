@@ -4,6 +4,10 @@ Files arrive as lines: ``file`` (path), ``line_no`` (1-based within the file)
 and ``value`` (the text without its terminator).  ``read_lines`` turns text
 files into that form; the line tables of a folder already have it.
 
+``ordered_lines`` reads text files in one pass: its ``line_no`` puts lines in
+order, but is no count.  Reading ratings, requests and predictions needs no more
+than that; numbers to show to people need ``read_lines``.
+
 Parsing follows the files' simple format: no quoting and no trimming of ids,
 split at every comma, fields taken by position, extra fields ignored.  The
 header is the first line of the first file, and every copy of it is
@@ -21,6 +25,40 @@ from rateweave.functions.expressions import decimal_or_null, is_blank, split_fie
 LINE_COLUMNS = ["file", "line_no", "value"]
 
 
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files with their file, split and increasing id.
+
+    Files in subfolders, such as appended prediction runs, are read as well.
+    """
+    return spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("mid"),
+        "value",
+    )
+
+
+def ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read text files once, as (file, line_no, value) with ``line_no`` a place in order.
+
+    The place is where the line's split starts in the file and the line's
+    increasing id, which orders the lines of one split.
+    """
+    return _text(spark, path).select("file", F.struct("block", "mid").alias("line_no"), "value")
+
+
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of the first text file that has one, without reading further."""
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    for file in sorted(text.inputFiles()):
+        # Paths without a host are written with three slashes here, with one there.
+        same_file = F.col("_metadata.file_path").isin(file, file.replace(":///", ":/", 1))
+        start = text.where(same_file & (F.col("_metadata.file_block_start") == 0)).head()
+        if start is not None:
+            return start["value"]
+    return None
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files as (file, line_no, value) with exact line numbers.
 
@@ -29,14 +67,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     smallest id of the split.  A small aggregate (one row per split) gives
     each split's first line number, and a join adds it back.  The scan is
     deterministic, so a re-executed task numbers the same lines the same way.
-    Files in subfolders, such as appended prediction runs, are read as well.
     """
-    raw = spark.read.option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("mid"),
-        "value",
-    )
+    raw = _text(spark, path)
     splits = raw.groupBy("file", "block").agg(
         F.count(F.lit(1)).alias("n"), F.min("mid").alias("first_mid")
     )
@@ -63,9 +95,12 @@ def header_line(lines: DataFrame) -> Column:
     ).scalar()
 
 
-def without_header(lines: DataFrame) -> DataFrame:
-    """Drop every line equal to the header (the first line of the first file)."""
-    return lines.where(F.col("value") != header_line(lines))
+def without_header(lines: DataFrame, header: str | None = None) -> DataFrame:
+    """Drop every line equal to the header (the first line of the first file).
+
+    Without a known ``header`` it is looked up among all lines.
+    """
+    return lines.where(F.col("value") != (header_line(lines) if header is None else F.lit(header)))
 
 
 def _field(fields: Column, i: int) -> Column:
@@ -81,9 +116,9 @@ def training_reason(fields: Column) -> Column:
     )
 
 
-def _parsed_training(lines: DataFrame) -> DataFrame:
+def _parsed_training(lines: DataFrame, header: str | None) -> DataFrame:
     fields = split_fields(F.col("value"))
-    return without_header(lines).select(
+    return without_header(lines, header).select(
         "file",
         "line_no",
         "value",
@@ -94,30 +129,30 @@ def _parsed_training(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_training_lines(lines: DataFrame) -> DataFrame:
+def parse_training_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Well-formed training lines as typed rating rows, repeats included."""
     return (
-        _parsed_training(lines)
+        _parsed_training(lines, header)
         .where(F.col("reason").isNull())
         .select("file", "line_no", "user_id", "business_id", "stars")
     )
 
 
-def quarantine_training_lines(lines: DataFrame) -> DataFrame:
+def quarantine_training_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Every malformed training line with its reason."""
     return (
-        _parsed_training(lines)
+        _parsed_training(lines, header)
         .where(F.col("reason").isNotNull())
         .select("file", "line_no", "value", "reason")
     )
 
 
-def _parsed_requests(lines: DataFrame) -> DataFrame:
+def _parsed_requests(lines: DataFrame, header: str | None) -> DataFrame:
     fields = split_fields(F.col("value"))
     reason = F.when(is_blank(F.col("value")), F.lit("blank")).when(
         F.size(fields) < 2, F.lit("too_few_fields")
     )
-    return without_header(lines).select(
+    return without_header(lines, header).select(
         "file",
         "line_no",
         "value",
@@ -128,19 +163,19 @@ def _parsed_requests(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_request_lines(lines: DataFrame) -> DataFrame:
+def parse_request_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Request lines as (user, business) rows with the true rating if given."""
     return (
-        _parsed_requests(lines)
+        _parsed_requests(lines, header)
         .where(F.col("reason").isNull())
         .select("file", "line_no", "user_id", "business_id", "stars")
     )
 
 
-def quarantine_request_lines(lines: DataFrame) -> DataFrame:
+def quarantine_request_lines(lines: DataFrame, header: str | None = None) -> DataFrame:
     """Request lines that cannot name a user and a business."""
     return (
-        _parsed_requests(lines)
+        _parsed_requests(lines, header)
         .where(F.col("reason").isNotNull())
         .select("file", "line_no", "value", "reason")
     )
@@ -226,16 +261,16 @@ def training_ratings(parsed: DataFrame) -> DataFrame:
 
 def read_ratings(spark: SparkSession, path: str) -> DataFrame:
     """Training files at ``path`` as a rating log (later lines win in the matrix)."""
-    return training_ratings(parse_training_lines(read_lines(spark, path)))
+    return training_ratings(parse_training_lines(ordered_lines(spark, path), first_line(spark, path)))
 
 
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
     """Request files at ``path`` as (user_id, business_id, stars) rows."""
-    return parse_request_lines(read_lines(spark, path)).select(
+    return parse_request_lines(ordered_lines(spark, path), first_line(spark, path)).select(
         "user_id", "business_id", "stars"
     )
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """A prediction folder written earlier, as typed rows with their positions."""
-    return read_prediction_lines(read_lines(spark, path))
+    return read_prediction_lines(ordered_lines(spark, path))

@@ -118,6 +118,28 @@ def test_read_lines_numbers_lines_exactly_across_splits(spark):
     assert sorted(got) == sorted(expected)
 
 
+def test_files_of_many_splits_are_read_in_one_pass(spark):
+    folder = tempfile.mkdtemp(prefix="lines-", dir="/tmp")
+    open(os.path.join(folder, "a.csv"), "w").close()
+    with open(os.path.join(folder, "b c.csv"), "w") as fh:
+        fh.write("user,business,stars\n" + "".join(f"u{i % 3},b,{i % 5 + 1}\n" for i in range(4999)))
+    with open(os.path.join(folder, "d.csv"), "w") as fh:
+        fh.write("user,business,stars\nu0,b,4.5\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        assert ln.first_line(spark, folder) == "user,business,stars"
+        ratings = ln.read_ratings(spark, folder)
+        plan = ratings._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("FileScan text") == 1 and "Join" not in plan
+        assert ratings.count() == 5000
+        last = ratings.groupBy("user_id").agg(F.max_by("stars", "seq").alias("stars")).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    expected = {f"u{i % 3}": i % 5 + 1.0 for i in range(4999)} | {"u0": 4.5}
+    assert {r.user_id: r.stars for r in last} == expected
+
+
 def test_write_predictions_round_trip_and_append(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="preds-", dir="/tmp"), "out")
     df = spark.createDataFrame(
