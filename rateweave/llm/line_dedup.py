@@ -8,8 +8,9 @@ places of the shared word rule out most meetings, and the full sets decide
 the rest.
 
 Lines of which there are many near copies would all meet each other.  So each
-line is first compared with the earliest line that shares one of its rarest
-words.  Only lines that this does not settle are looked up among all others.
+line is first compared with the earliest line that shares two of its rare words
+that follow each other in this order.  Only lines that this does not settle are
+looked up among all others.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ GROUP_BITS = 20
 # share a long passage from similar ones before they meet.
 SKETCH = ["bits0", "bits1"]
 
-# A line is compared with the earliest line of each of its so many rarest words.
+# A line is compared with the earliest line of each of so many of its word pairs.
 # More settle more lines, but every one is shuffled.
-LEADING_WORDS = 3
+WORD_PAIRS = 3
 
 
 def _group(word_hash: Column) -> Column:
@@ -125,11 +126,21 @@ def _sketches_fit(a: Column, b: Column, size_a: Column, size_b: Column, similari
     )
 
 
+def _word_pairs(prefix: Column) -> Column:
+    """Some pairs of neighbors in a prefix, as hashes; its only word if it has one.
+
+    The smallest hashes are taken, so that near copies mostly take the same pairs,
+    whichever of their words differ.  One word alone would often be met first in
+    a line that has nothing else in common.
+    """
+    n = F.size(prefix) - 1
+    pairs = F.zip_with(F.slice(prefix, F.lit(1), n), F.slice(prefix, F.lit(2), n), lambda a, b: F.xxhash64(a, b))
+    return F.when(n == 0, prefix).otherwise(F.slice(F.sort_array(pairs), 1, WORD_PAIRS))
+
+
 def pairs_with_earliest(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) in which b is the earliest set with one of the rarest words of a."""
-    leading = sets.select(
-        "first", "set", "size", "sketch", F.explode(F.slice("prefix", 1, LEADING_WORDS)).alias("word")
-    )
+    """Pairs (a, b) in which b is the earliest set with one of the word pairs of a."""
+    leading = sets.select("first", "set", "size", "sketch", F.explode(_word_pairs(F.col("prefix"))).alias("word"))
     earliest = (
         leading.groupBy("word")
         .agg(
@@ -251,11 +262,13 @@ def repeated_lines(docs: DataFrame, text: str, similarity: float) -> DataFrame:
     """
     ranks = write_and_read(rarity_ranks(docs, text), "ranks")
     size = F.size("words")
+    # A condition on the sets themselves would have them made twice.
+    has_word = F.regexp_like("line", F.lit(r"[^\x20\x09-\x0D]"))
     lines = write_and_read(
         docs.select("key", F.posexplode(F.split(text, "\n")).alias("number", "line"))
+        .where(has_word)
         .withColumn("ranks", ranks.scalar())
         .select("key", "number", word_set(F.col("line"), F.col("ranks")).alias("words"))
-        .where(size > 0)
         .select(
             "key",
             "number",
