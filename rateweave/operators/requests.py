@@ -108,22 +108,6 @@ def cold_start_predictions(
     )
 
 
-def mean_fallback_predictions(
-    requests: DataFrame,
-    user_means: DataFrame,
-    item_means: DataFrame,
-    default: float = DEFAULT_RATING,
-) -> DataFrame:
-    """The mean-only baseline: user mean, else business mean, else default."""
-    cols = requests.columns
-    return attach_means(requests, user_means, item_means).select(
-        *cols,
-        F.coalesce("user_mean", "item_mean", F.lit(float(default))).alias(
-            "prediction"
-        ),
-    )
-
-
 def class_frame(spark: SparkSession, name: str = "class") -> DataFrame:
     """The four request classes as a tiny dimension table."""
     return spark.createDataFrame([(c,) for c in REQUEST_CLASSES], f"{name} string")
