@@ -65,7 +65,7 @@ def recommend_businesses(
     """
     means = materialize(item_means(ratings).select("business_id", "mean_stars"))
     cells = materialize(matrix_cells(ratings))
-    topk = materialize(neighbors(cells, ITEM_AXIS, direction, k, block_size))
+    topk = materialize(neighbors(cells, ITEM_AXIS, direction, k))
     new = candidate_adjustments(cells, topk, means, block_size).join(
         cells, ["user_id", "business_id"], "left_anti"
     )
