@@ -53,6 +53,21 @@ def test_lists_hold_the_best_predictions_of_all_unrated_pairs(spark, log):
     assert same_rows([tuple(r)[:4] for r in got], want)
 
 
+def test_candidates_of_popular_businesses_are_not_shuffled(spark, log):
+    plan = recommend_businesses(log)._jdf.queryExecution().executedPlan().toString()
+    # Candidates are scored and cut to the best in one step, the last one.
+    assert "Exchange" not in plan.split("MapInArrow")[0]
+
+
+def test_tied_candidates_go_to_the_smaller_id_across_many_batches(spark, log):
+    whole = recommend_businesses(log, n=3).collect()
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        assert same_rows(recommend_businesses(log, n=3, block_size=7).collect(), whole)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_few_requested_users_get_the_same_predictions(spark, log):
     pairs = [("u3", "b7"), ("u3", "b7"), ("u0", "b29"), ("u59", "b0"), ("new", "b0"), (None, "b1"), ("u5", None)]
     requests = spark.createDataFrame(pairs, "user_id string, business_id string")
