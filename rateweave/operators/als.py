@@ -20,7 +20,7 @@ from rateweave.operators.encoding import business_index, encode_ratings, user_in
 from rateweave.operators.ratings import item_means, user_means
 from rateweave.operators.requests import DEFAULT_RATING, attach_means
 from rateweave.operators.similarity import materialize
-from rateweave.session import checkpoint_root
+from rateweave.session import checkpoint_root, checkpointed
 
 # Factorization settings: rank, alternating iterations, regularization.
 RANK = 8
@@ -83,7 +83,7 @@ def fit_als(
     # Both id indexes and the encoded ratings read the ratings: compute them once.
     ratings = ratings.select("user_id", "business_id", "stars")
     if materialize_input:
-        ratings = ratings.checkpoint(eager=True)
+        ratings = checkpointed(ratings)
     users = user_index(ratings)
     items = business_index(ratings)
     model = _fit(encode_ratings(ratings, users, items), rank, max_iter, reg_param, seed, num_blocks)
@@ -152,8 +152,7 @@ def predict_als(
     Adds ``prediction``, ``source`` and ``warm`` to the request columns.
     """
     if model is None:
-        checkpoint_root(ratings.sparkSession)
-        ratings = ratings.select("user_id", "business_id", "stars").checkpoint(eager=True)
+        ratings = checkpointed(ratings.select("user_id", "business_id", "stars"))
         model = fit_als(ratings, materialize_input=False)
     cols = requests.columns
     scored = score_requests(model, requests)
